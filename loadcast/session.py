@@ -51,3 +51,14 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
     base = spark.conf.get("spark.checkpoint.dir", None) or ensure_checkpoint_dir(spark)
     base = base.rstrip("/")
     return f"{base}/loadcast/{name}-{uuid.uuid4().hex}"
+
+
+def ship_by_value(*modules) -> None:
+    """Pickle functions of ``modules`` by value, so Python workers need not have the package installed.
+
+    Used for the modules whose functions run inside pandas UDFs.
+    """
+    from pyspark import cloudpickle
+
+    for m in modules:
+        cloudpickle.register_pickle_by_value(m)
