@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadcast.operators import cleaning, climatology, scores, splits
+from loadcast.operators import cleaning, climatology, quality, scores
 from loadcast.operators import distributions as D
 from loadcast.plans import jobs
 from loadcast.sources import datasets
@@ -231,3 +231,29 @@ def model_scoreboard(spark: SparkSession, d: str, scale: float = 1.0, out: str |
     board = scoreboard(scored, members, scale)
     path = write_metrics(board, out or scratch_dir(spark, "metrics"))
     return spark.read.schema(BOARD_SCHEMA).json(path).select(*scores.SCOREBOARD)
+
+
+def end_to_end_evaluation(spark: SparkSession, d: str, test_size: float = 0.15, out: str | None = None) -> DataFrame:
+    """Raw files to the scoreboard.
+
+    prepare the panel (every residential meter kept) → add features → split by months →
+    statistics and peak loads → observations of the test split scaled by the training peak →
+    score the stored forecasts and the climatology baseline fitted on the training split.
+    Every intermediate table is written below one run folder.
+    """
+    base = out or scratch_dir(spark, "evaluation")
+    panel = jobs.prepare_panel(spark, d, min_rows=1, out=f"{base}/panel")
+    featured = jobs.labelled_featured(spark, d, panel=panel, test_size=test_size)
+    split_path = datasets.write_splits(featured, f"{base}/splits")
+    labelled = spark.read.parquet(split_path).select(*jobs.SPLIT_COLS)
+    datasets.write_report(quality.profile_columns(labelled), f"{base}/statistics")
+    peaks_path = datasets.write_report(quality.peak_load(labelled), f"{base}/peak_load", fmt="json")
+    peaks = datasets.read_report(spark, peaks_path, datasets.PEAK_SCHEMA, fmt="json")
+    scale = peaks.where(F.col("split") == "train").agg(F.max("max_load")).scalar()
+    test = datasets.read_split(spark, split_path, "test")
+    obs = D.observations(test, scale)
+    scored = D.scored_rows(rows(spark, d), obs, families(spark, d), ("cdf", "crps", "quantiles"))
+    members = climatology.fit_climatology(labelled.where(F.col("split") == "train"), scale=scale)
+    board = scoreboard(scored, members, scale)
+    path = write_metrics(board, f"{base}/metrics")
+    return spark.read.schema(BOARD_SCHEMA).json(path).select(*scores.SCOREBOARD)
