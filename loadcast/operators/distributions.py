@@ -472,26 +472,29 @@ def ensemble_scores(
     """
     m = members.select(*cell, F.col("value").alias("_x"), F.lit(0).alias("_kind"),
                        F.lit(None).cast("long").alias(KEY), F.lit(None).cast("timestamp_ntz").alias(TS),
-                       F.lit(None).cast("int").alias("_probe"))
+                       F.lit(None).cast("double").alias("y"), F.lit(None).cast("int").alias("_probe"))
     probes = obs.select(
         *cell, KEY, TS, F.col("y"),
         F.explode(F.array(F.lit(-1), F.lit(0), F.lit(1))).alias("_probe"),
-    ).select(*cell, (F.col("y") + F.col("_probe") * F.lit(dx)).alias("_x"), F.lit(1).alias("_kind"), KEY, TS, "_probe")
+    ).select(*cell, (F.col("y") + F.col("_probe") * F.lit(dx)).alias("_x"), F.lit(1).alias("_kind"), KEY, TS, "y",
+             "_probe")
     both = m.unionByName(probes)
     in_cell = Window.partitionBy(*cell)
     running = in_cell.orderBy("_x", "_kind").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ranked = both.withColumn("_le", F.sum(1 - F.col("_kind")).over(running)).withColumn(
         "_n", F.sum(1 - F.col("_kind")).over(in_cell)
     )
-    share = (F.col("_le") / F.col("_n")).alias("_f")
-    per = ranked.where(F.col("_kind") == 1).groupBy(KEY, TS).agg(
+    share = F.col("_le") / F.col("_n")
+    # Probes of one observation share its cell, so grouping by the cell keys too reuses the
+    # window's partitioning and needs no further exchange.
+    per = ranked.where((F.col("_kind") == 1) & (F.col("_n") > 0)).groupBy(*cell, KEY, TS).agg(
+        F.first("y").alias("y"),
         F.max(F.when(F.col("_probe") == -1, share)).alias("_lo"),
         F.max(F.when(F.col("_probe") == 0, share)).alias("cdf"),
         F.max(F.when(F.col("_probe") == 1, share)).alias("_hi"),
         F.first("_n").alias("n_members"),
     )
-    out = per.join(obs.select(KEY, TS, "y"), [KEY, TS])
-    return out.select(
+    return per.select(
         KEY, TS, "y", "cdf",
         F.log((F.col("_hi") - F.col("_lo") + F.lit(eps)) / F.lit(2 * dx)).alias("log_pdf"),
         F.col("n_members").cast("int").alias("n_members"),
