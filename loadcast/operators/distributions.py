@@ -19,6 +19,7 @@ from ranks of its members, never by attaching a member array to each observation
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from statistics import NormalDist
 
@@ -158,14 +159,19 @@ def mixture_mean() -> Column:
 
 
 def mixture_crps(y: Column) -> Column:
-    """Σ wᵢ A(y - μᵢ, σᵢ) - ½ ΣΣ wᵢwⱼ A(μᵢ - μⱼ, √(σᵢ² + σⱼ²)) (Grimit et al. 2006)."""
+    """Σ wᵢ A(y - μᵢ, σᵢ) - ½ ΣΣ wᵢwⱼ A(μᵢ - μⱼ, √(σᵢ² + σⱼ²)) (Grimit et al. 2006).
+
+    A is even in its first argument, so each pair is counted once and doubled, and the
+    diagonal terms A(0, √2 σᵢ) = 2√2 σᵢ φ(0) need no CDF.
+    """
     first = sum((_w(i) * crps_a(y - _loc(i), _sd(i)) for i in range(N_COMPONENTS)), F.lit(0.0))
+    diag = sum((_w(i) * _w(i) * _sd(i) for i in range(N_COMPONENTS)), F.lit(0.0)) * F.lit(2.0 / math.sqrt(math.pi))
     pairs = F.lit(0.0)
     for i in range(N_COMPONENTS):
-        for j in range(N_COMPONENTS):
+        for j in range(i + 1, N_COMPONENTS):
             s = F.sqrt(_sd(i) * _sd(i) + _sd(j) * _sd(j))
-            pairs = pairs + _w(i) * _w(j) * crps_a(_loc(i) - _loc(j), s)
-    return first - F.lit(0.5) * pairs
+            pairs = pairs + F.lit(2.0) * _w(i) * _w(j) * crps_a(_loc(i) - _loc(j), s)
+    return first - F.lit(0.5) * (diag + pairs)
 
 
 # ---------------------------------------------------------------- quantile grid

@@ -314,3 +314,11 @@ def build_datasets(spark: SparkSession, d: str, out: str | None = None, panel: D
     data = datasets_plan.build_datasets(labelled)
     path = datasets_plan.write_samples(data, out or scratch_dir(spark, "samples"))
     return spark.read.parquet(path).select(*datasets_plan.SAMPLE_COLS)
+
+
+def split_train_test_from(spark: SparkSession, d: str, panel: DataFrame, test_size: float = 0.15,
+                          out: str | None = None) -> DataFrame:
+    """``split_train_test`` over a given panel instead of the merged reads."""
+    path = datasets.write_splits(labelled_featured(spark, d, panel=panel, test_size=test_size),
+                                 out or scratch_dir(spark, "splits"))
+    return spark.read.parquet(path).select(*SPLIT_COLS)
