@@ -106,5 +106,6 @@ def normal_crps(z: Column, sd: Column) -> Column:
 
 def crps_a(m: Column, s: Column) -> Column:
     """A(m, s) = m(2Φ(m/s) - 1) + 2sφ(m/s), the building block of mixture CRPS."""
-    r = m / s
-    return m * (F.lit(2.0) * std_normal_cdf(r) - F.lit(1.0)) + F.lit(2.0) * s * std_normal_pdf(r)
+    r = F.try_divide(m, s)
+    a = m * (F.lit(2.0) * std_normal_cdf(r) - F.lit(1.0)) + F.lit(2.0) * s * std_normal_pdf(r)
+    return F.when(s > 0, a).otherwise(F.abs(m))

@@ -141,17 +141,26 @@ def _sd(i: int) -> Column:
 
 
 def mixture_cdf(y: Column) -> Column:
-    return sum((_w(i) * std_normal_cdf(F.try_divide(y - _loc(i), _sd(i))) for i in range(N_COMPONENTS)), F.lit(0.0))
+    """Σ wᵢ Φ((y - μᵢ)/σᵢ).  Φ is written once and mapped over the three standardised values,
+    which keeps the generated code small; a component whose scale underflowed to 0 is a
+    point mass (a step at μᵢ)."""
+    z = F.array(*[F.try_divide(y - _loc(i), _sd(i)) for i in range(N_COMPONENTS)])
+    phi = F.transform(z, std_normal_cdf)
+    terms = [
+        _w(i) * F.coalesce(phi[i], F.when(y >= _loc(i), F.lit(1.0)).otherwise(F.lit(0.0)))
+        for i in range(N_COMPONENTS)
+    ]
+    return sum(terms, F.lit(0.0))
 
 
 def mixture_log_pdf(y: Column) -> Column:
     """ln Σ wᵢ φ(zᵢ)/σᵢ by log-sum-exp, finite wherever a term's logarithm is."""
     terms = [
-        F.log(_w(i)) + std_normal_logpdf(F.try_divide(y - _loc(i), _sd(i))) - F.log(_sd(i))
-        for i in range(N_COMPONENTS)
+        lw + std_normal_logpdf(F.try_divide(y - _loc(i), _sd(i))) - F.log(_sd(i))
+        for i, lw in enumerate(mixture_log_weights())
     ]
     m = F.greatest(*terms)
-    return m + F.log(sum((F.exp(t - m) for t in terms), F.lit(0.0)))
+    return m + F.log(sum((F.coalesce(F.exp(t - m), F.lit(0.0)) for t in terms), F.lit(0.0)))
 
 
 def mixture_mean() -> Column:
@@ -162,16 +171,17 @@ def mixture_crps(y: Column) -> Column:
     """Σ wᵢ A(y - μᵢ, σᵢ) - ½ ΣΣ wᵢwⱼ A(μᵢ - μⱼ, √(σᵢ² + σⱼ²)) (Grimit et al. 2006).
 
     A is even in its first argument, so each pair is counted once and doubled, and the
-    diagonal terms A(0, √2 σᵢ) = 2√2 σᵢ φ(0) need no CDF.
+    diagonal terms A(0, √2 σᵢ) = 2√2 σᵢ φ(0) need no CDF.  The six A terms are one
+    ``zip_with`` over (m, s) arrays, so A is written once.
     """
-    first = sum((_w(i) * crps_a(y - _loc(i), _sd(i)) for i in range(N_COMPONENTS)), F.lit(0.0))
+    pairs = [(i, j) for i in range(N_COMPONENTS) for j in range(i + 1, N_COMPONENTS)]
+    ms = [y - _loc(i) for i in range(N_COMPONENTS)] + [_loc(i) - _loc(j) for i, j in pairs]
+    ss = [_sd(i) for i in range(N_COMPONENTS)] + [F.sqrt(_sd(i) * _sd(i) + _sd(j) * _sd(j)) for i, j in pairs]
+    a = F.zip_with(F.array(*ms), F.array(*ss), crps_a)
+    first = sum((_w(i) * a[i] for i in range(N_COMPONENTS)), F.lit(0.0))
     diag = sum((_w(i) * _w(i) * _sd(i) for i in range(N_COMPONENTS)), F.lit(0.0)) * F.lit(2.0 / math.sqrt(math.pi))
-    pairs = F.lit(0.0)
-    for i in range(N_COMPONENTS):
-        for j in range(i + 1, N_COMPONENTS):
-            s = F.sqrt(_sd(i) * _sd(i) + _sd(j) * _sd(j))
-            pairs = pairs + F.lit(2.0) * _w(i) * _w(j) * crps_a(_loc(i) - _loc(j), s)
-    return first - F.lit(0.5) * (diag + pairs)
+    cross = sum((F.lit(2.0) * _w(i) * _w(j) * a[N_COMPONENTS + k] for k, (i, j) in enumerate(pairs)), F.lit(0.0))
+    return first - F.lit(0.5) * (diag + cross)
 
 
 # ---------------------------------------------------------------- quantile grid

@@ -10,13 +10,13 @@ import pytest
 
 sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
 
-from loadcast.session import local_session  # noqa: E402
 
 
 @pytest.fixture(scope="session")
 def spark():
-    s = local_session("loadcast-tests", cores=4, shuffle_partitions=8)
-    yield s
+    from loadcast.session import local_session
+
+    yield local_session("loadcast-tests", cores=4, shuffle_partitions=8)
 
 
 @pytest.fixture(scope="session")
