@@ -472,6 +472,18 @@ def forecast_quantiles(rows: DataFrame, families: Sequence[str], levels: Sequenc
 
 # ---------------------------------------------------------------- climatological ensemble
 
+def ensemble_crps(members: Column, y: Column) -> Column:
+    """CRPS of an empirical ensemble: mean |xᵢ - y| - Σ (2i - n - 1) x₍ᵢ₎ / n² over sorted members."""
+    s = F.array_sort(members)
+    n = F.size(s)
+    spread = F.aggregate(
+        F.zip_with(s, F.sequence(F.lit(1), n), lambda x, i: (F.lit(2) * i - n - F.lit(1)) * x),
+        F.lit(0.0), lambda acc, v: acc + v,
+    )
+    mad = F.aggregate(s, F.lit(0.0), lambda acc, x: acc + F.abs(x - y))
+    return F.when(n > 0, mad / n - spread / (n * n))
+
+
 def ensemble_scores(
     members: DataFrame,
     obs: DataFrame,

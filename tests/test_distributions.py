@@ -73,12 +73,17 @@ def test_grid_crps_example_and_brute_force(spark):
         assert abs(np.trapezoid(vals, grid) - g) < 1e-4
 
 
-def test_ensemble_crps_example():
-    members, y = np.array([1.0, 2.0, 3.0, 4.0]), 2.5
-    n = len(members)
-    s = np.sort(members)
-    closed = np.mean(np.abs(s - y)) - sum((2 * (i + 1) - n - 1) * s[i] for i in range(n)) / n**2
-    assert abs(closed - 0.375) < 1e-12
+def test_ensemble_crps_example_and_brute_force(spark):
+    rng = np.random.default_rng(5)
+    cases = [([4.0, 2.0, 1.0, 3.0], 2.5)] + [(rng.normal(size=int(k)).tolist(), float(rng.normal())) for k in (1, 2, 7, 30)]
+    df = spark.createDataFrame(cases, "members array<double>, y double")
+    got = [r[0] for r in df.select(D.ensemble_crps(F.col("members"), F.col("y"))).collect()]
+    assert abs(got[0] - 0.375) < 1e-12
+    for (m, y), g in zip(cases, got):
+        grid = np.linspace(min(m + [y]) - 1, max(m + [y]) + 1, 200001)
+        cdf = (np.asarray(m)[None, :] <= grid[:, None]).mean(1)
+        brute = np.trapezoid((cdf - (grid >= y)) ** 2, grid)
+        assert abs(g - brute) < 1e-3
 
 
 def test_flow_with_even_coefficients_is_normal(spark):
