@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 KEY, TS, LOAD = "meter_id", "ts", "load"
@@ -67,25 +67,66 @@ def _long_values(df: DataFrame, cols: tuple[str, ...], split: str) -> DataFrame:
     )
 
 
+def exact_quantiles(long: DataFrame, keys: list[str], value: str, probs: tuple[float, ...],
+                    buckets: int = 1024) -> DataFrame:
+    """Exact quantiles per key group, interpolated linearly between order statistics at p(n - 1).
+
+    No group is ordered in one task: a sketch of each group (``buckets`` boundaries,
+    broadcast) cuts values into ordered buckets, equal values sharing one; bucket counts give
+    each bucket its first rank, and only rows of the buckets holding a wanted rank are
+    numbered, inside their bucket.  Returns ``(*keys, _p, _q)`` rows.
+    """
+    v = F.col(value)
+    cuts = [i / buckets for i in range(1, buckets)]
+    sketch = long.groupBy(*keys).agg(
+        F.count(v).alias("_n"), F.percentile_approx(v, cuts, 10 * buckets).alias("_bounds")
+    )
+    bucketed = long.join(F.broadcast(sketch), keys).withColumn(
+        "_b", F.size(F.filter(F.array_distinct("_bounds"), lambda b: b < v))
+    ).drop("_bounds", "_n")
+    counts = bucketed.groupBy(*keys, "_b").agg(F.count(F.lit(1)).alias("_c"))
+    before = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    starts = counts.withColumn("_start", F.coalesce(F.sum("_c").over(before), F.lit(0)))
+    pos = F.col("_p") * (F.col("_n") - 1)
+    wanted = sketch.select(*keys, "_n", F.explode(F.array(*[F.lit(float(p)) for p in probs])).alias("_p")).withColumn(
+        "_k", F.explode(F.array_distinct(F.array(F.floor(pos), F.least(F.ceil(pos), F.col("_n") - 1))))
+    )
+    located = wanted.join(starts, keys).where(
+        (F.col("_k") >= F.col("_start")) & (F.col("_k") < F.col("_start") + F.col("_c"))
+    )
+    needed = located.select(*keys, "_b").distinct()
+    numbered = bucketed.join(F.broadcast(needed), [*keys, "_b"], "left_semi").withColumn(
+        "_rn", F.row_number().over(Window.partitionBy(*keys, "_b").orderBy(value)) - 1
+    )
+    picked = located.join(numbered, [*keys, "_b"]).where(F.col("_start") + F.col("_rn") == F.col("_k"))
+    at = picked.groupBy(*keys, "_p", "_n").agg(
+        F.min(F.struct("_k", F.col(value).alias("_v"))).alias("_lo"), F.max(F.struct("_k", F.col(value).alias("_v"))).alias("_hi")
+    )
+    frac = F.col("_p") * (F.col("_n") - 1) - F.col("_lo._k")
+    return at.select(*keys, "_p", (F.col("_lo._v") + frac * (F.col("_hi._v") - F.col("_lo._v"))).alias("_q"))
+
+
 def profile_columns(df: DataFrame, cols: tuple[str, ...] = PROFILED, split: str = "split") -> DataFrame:
     """Per (split, column): count, mean, sample sd, min, interpolated quartiles, max, distinct count.
 
-    Quartiles interpolate linearly between order statistics at position p(n - 1).  The exact
-    percentile keeps a count per distinct value, so its memory follows the number of distinct
-    values of a column; ``approx_profile_columns`` is the bounded-memory variant.
+    Quartiles interpolate linearly between order statistics at position p(n - 1) and are
+    exact (``exact_quantiles``); the distinct count is an exact distributed distinct.
     """
     v = F.col("value")
-    q = F.percentile(v, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
-    out = _long_values(df, cols, split).where(v.isNotNull()).groupBy(split, "name").agg(
+    long = _long_values(df, cols, split).where(v.isNotNull())
+    out = long.groupBy(split, "name").agg(
         F.count(v).alias("n"),
         F.avg(v).alias("mean"),
         F.stddev_samp(v).alias("std"),
         F.min(v).alias("min"),
-        q.alias("_q"),
         F.max(v).alias("max"),
         F.count_distinct(v).alias("n_distinct"),
     )
-    return _profile_columns_out(out, split)
+    q = exact_quantiles(long, [split, "name"], "value", (0.25, 0.5, 0.75))
+    qs = q.groupBy(split, "name").agg(
+        F.array_sort(F.collect_list(F.struct("_p", "_q"))).alias("_s")
+    ).select(split, "name", F.col("_s")["_q"].alias("_q"))
+    return _profile_columns_out(out.join(qs, [split, "name"], "left"), split)
 
 
 def approx_profile_columns(

@@ -98,3 +98,31 @@ def test_shuffle_batches_sizes_and_seed(spark):
     assert sorted(map(tuple, b.collect())) == sorted(map(tuple, same.collect()))
     dropped = samples.shuffle_batches(s, batch_size=8, seed=3, drop_remainder=True)
     assert dropped.count() == (n // 8) * 8
+
+
+def test_rank_descending_matches_window_rank(spark):
+    import random
+
+    from pyspark.sql import Window
+
+    from loadcast.operators.scores import rank_descending
+
+    rnd = random.Random(4)
+    rows = [(g, i, float(rnd.choice([rnd.random(), 0.5, 0.25]))) for g in ("a", "b") for i in range(400)]
+    df = spark.createDataFrame(rows, "model string, meter_id long, mean_crps double")
+    got = {(r.model, r.meter_id): r.rank for r in rank_descending(df, "model", "mean_crps", buckets=16).collect()}
+    ref = df.withColumn("rank", F.rank().over(Window.partitionBy("model").orderBy(F.desc("mean_crps"))))
+    assert got == {(r.model, r.meter_id): r.rank for r in ref.collect()}
+
+
+def test_exact_quantiles_edge_cases(spark):
+    import numpy as np
+
+    rows = [("one", 5.0), ("two", 1.0), ("two", 3.0)] + [("ties", float(v)) for v in [2] * 50 + [7] * 3 + [1] * 10]
+    rows += [("wide", float(v)) for v in np.random.default_rng(3).normal(size=997)]
+    df = spark.createDataFrame(rows, "g string, value double")
+    got = {(r.g, r._p): r._q for r in quality.exact_quantiles(df, ["g"], "value", (0.0, 0.25, 0.5, 0.9, 1.0), buckets=8).collect()}
+    for g in ("one", "two", "ties", "wide"):
+        vals = np.array([v for k, v in rows if k == g])
+        for p in (0.0, 0.25, 0.5, 0.9, 1.0):
+            assert abs(got[(g, p)] - np.quantile(vals, p)) < 1e-12
