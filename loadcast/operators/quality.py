@@ -11,6 +11,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from loadcast.functions.arrays import count_below
+
 KEY, TS, LOAD = "meter_id", "ts", "load"
 PROFILED = (KEY, LOAD, "is_holiday", "weekday")
 
@@ -67,26 +69,33 @@ def _long_values(df: DataFrame, cols: tuple[str, ...], split: str) -> DataFrame:
     )
 
 
-def exact_quantiles(long: DataFrame, keys: list[str], value: str, probs: tuple[float, ...],
+def value_counts(long: DataFrame, keys: list[str], value: str) -> DataFrame:
+    """``(*keys, value, _w)``: each distinct value of a group with its number of rows (map-side combined)."""
+    return long.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_w"))
+
+
+def exact_quantiles(counts: DataFrame, keys: list[str], value: str, probs: tuple[float, ...],
                     buckets: int = 1024) -> DataFrame:
-    """Exact quantiles per key group, interpolated linearly between order statistics at p(n - 1).
+    """Exact quantiles per key group from ``value_counts`` rows, interpolated linearly between
+    order statistics at position p(n - 1).  Returns ``(*keys, _p, _q)`` rows.
 
-    No group is ordered in one task: a sketch of each group (``buckets`` boundaries,
-    broadcast) cuts values into ordered buckets, equal values sharing one; bucket counts give
-    each bucket its first rank, and only rows of the buckets holding a wanted rank are
-    numbered, inside their bucket.  Returns ``(*keys, _p, _q)`` rows.
+    No group is ordered in one task: a sketch of each group's distinct values (``buckets``
+    boundaries, broadcast) cuts them into ordered buckets by binary search; row counts per
+    bucket give each bucket its first rank, and only the buckets holding a wanted rank are
+    ordered, inside their bucket, with running row counts.
     """
     v = F.col(value)
     cuts = [i / buckets for i in range(1, buckets)]
-    sketch = long.groupBy(*keys).agg(
-        F.count(v).alias("_n"), F.percentile_approx(v, cuts, 10 * buckets).alias("_bounds")
-    )
-    bucketed = long.join(F.broadcast(sketch), keys).withColumn(
-        "_b", F.size(F.filter(F.array_distinct("_bounds"), lambda b: b < v))
-    ).drop("_bounds", "_n")
-    counts = bucketed.groupBy(*keys, "_b").agg(F.count(F.lit(1)).alias("_c"))
+    sketch = counts.groupBy(*keys).agg(
+        F.sum("_w").alias("_n"),
+        F.array_sort(F.array_distinct(F.percentile_approx(v, cuts, 10 * buckets))).alias("_bounds"),
+    )
+    bucketed = counts.join(F.broadcast(sketch.drop("_n")), keys).withColumn(
+        "_b", count_below(F.col("_bounds"), v, buckets)
+    ).drop("_bounds")
+    per_bucket = bucketed.groupBy(*keys, "_b").agg(F.sum("_w").alias("_c"))
     before = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    starts = counts.withColumn("_start", F.coalesce(F.sum("_c").over(before), F.lit(0)))
+    starts = per_bucket.withColumn("_start", F.coalesce(F.sum("_c").over(before), F.lit(0)))
     pos = F.col("_p") * (F.col("_n") - 1)
     wanted = sketch.select(*keys, "_n", F.explode(F.array(*[F.lit(float(p)) for p in probs])).alias("_p")).withColumn(
         "_k", F.explode(F.array_distinct(F.array(F.floor(pos), F.least(F.ceil(pos), F.col("_n") - 1))))
@@ -95,12 +104,13 @@ def exact_quantiles(long: DataFrame, keys: list[str], value: str, probs: tuple[f
         (F.col("_k") >= F.col("_start")) & (F.col("_k") < F.col("_start") + F.col("_c"))
     )
     needed = located.select(*keys, "_b").distinct()
-    numbered = bucketed.join(F.broadcast(needed), [*keys, "_b"], "left_semi").withColumn(
-        "_rn", F.row_number().over(Window.partitionBy(*keys, "_b").orderBy(value)) - 1
+    inside = Window.partitionBy(*keys, "_b").orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranged = bucketed.join(F.broadcast(needed), [*keys, "_b"], "left_semi").withColumn("_upto", F.sum("_w").over(inside))
+    picked = located.join(ranged, [*keys, "_b"]).where(
+        (F.col("_k") >= F.col("_start") + F.col("_upto") - F.col("_w")) & (F.col("_k") < F.col("_start") + F.col("_upto"))
     )
-    picked = located.join(numbered, [*keys, "_b"]).where(F.col("_start") + F.col("_rn") == F.col("_k"))
     at = picked.groupBy(*keys, "_p", "_n").agg(
-        F.min(F.struct("_k", F.col(value).alias("_v"))).alias("_lo"), F.max(F.struct("_k", F.col(value).alias("_v"))).alias("_hi")
+        F.min(F.struct("_k", v.alias("_v"))).alias("_lo"), F.max(F.struct("_k", v.alias("_v"))).alias("_hi")
     )
     frac = F.col("_p") * (F.col("_n") - 1) - F.col("_lo._k")
     return at.select(*keys, "_p", (F.col("_lo._v") + frac * (F.col("_hi._v") - F.col("_lo._v"))).alias("_q"))
@@ -110,7 +120,7 @@ def profile_columns(df: DataFrame, cols: tuple[str, ...] = PROFILED, split: str
     """Per (split, column): count, mean, sample sd, min, interpolated quartiles, max, distinct count.
 
     Quartiles interpolate linearly between order statistics at position p(n - 1) and are
-    exact (``exact_quantiles``); the distinct count is an exact distributed distinct.
+    exact (``exact_quantiles``); the distinct count is the number of distinct-value rows.
     """
     v = F.col("value")
     long = _long_values(df, cols, split).where(v.isNotNull())
@@ -120,13 +130,14 @@ def profile_columns(df: DataFrame, cols: tuple[str, ...] = PROFILED, split: str
         F.stddev_samp(v).alias("std"),
         F.min(v).alias("min"),
         F.max(v).alias("max"),
-        F.count_distinct(v).alias("n_distinct"),
     )
-    q = exact_quantiles(long, [split, "name"], "value", (0.25, 0.5, 0.75))
+    counts = value_counts(long, [split, "name"], "value")
+    distinct = counts.groupBy(split, "name").agg(F.count(F.lit(1)).alias("n_distinct"))
+    q = exact_quantiles(counts, [split, "name"], "value", (0.25, 0.5, 0.75))
     qs = q.groupBy(split, "name").agg(
         F.array_sort(F.collect_list(F.struct("_p", "_q"))).alias("_s")
     ).select(split, "name", F.col("_s")["_q"].alias("_q"))
-    return _profile_columns_out(out.join(qs, [split, "name"], "left"), split)
+    return _profile_columns_out(out.join(distinct, [split, "name"]).join(qs, [split, "name"], "left"), split)
 
 
 def approx_profile_columns(

@@ -121,7 +121,8 @@ def test_exact_quantiles_edge_cases(spark):
     rows = [("one", 5.0), ("two", 1.0), ("two", 3.0)] + [("ties", float(v)) for v in [2] * 50 + [7] * 3 + [1] * 10]
     rows += [("wide", float(v)) for v in np.random.default_rng(3).normal(size=997)]
     df = spark.createDataFrame(rows, "g string, value double")
-    got = {(r.g, r._p): r._q for r in quality.exact_quantiles(df, ["g"], "value", (0.0, 0.25, 0.5, 0.9, 1.0), buckets=8).collect()}
+    counts = quality.value_counts(df, ["g"], "value")
+    got = {(r.g, r._p): r._q for r in quality.exact_quantiles(counts, ["g"], "value", (0.0, 0.25, 0.5, 0.9, 1.0), buckets=8).collect()}
     for g in ("one", "two", "ties", "wide"):
         vals = np.array([v for k, v in rows if k == g])
         for p in (0.0, 0.25, 0.5, 0.9, 1.0):
