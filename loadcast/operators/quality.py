@@ -75,9 +75,12 @@ def value_counts(long: DataFrame, keys: list[str], value: str) -> DataFrame:
 
 
 def exact_quantiles(counts: DataFrame, keys: list[str], value: str, probs: tuple[float, ...],
-                    buckets: int = 1024) -> DataFrame:
-    """Exact quantiles per key group from ``value_counts`` rows, interpolated linearly between
-    order statistics at position p(n - 1).  Returns ``(*keys, _p, _q)`` rows.
+                    buckets: int = 1024, rule: str = "linear") -> DataFrame:
+    """Exact quantiles per key group from ``value_counts`` rows.  Returns ``(*keys, _p, _q)`` rows.
+
+    ``rule='linear'`` interpolates linearly between the order statistics around position
+    p(n - 1); ``rule='inverse_cdf'`` takes the smallest value whose share of rows at or below
+    it is at least p (the order statistic of rank max(1, ceil(p·n))).
 
     No group is ordered in one task: a sketch of each group's distinct values (``buckets``
     boundaries, broadcast) cuts them into ordered buckets by binary search; row counts per
@@ -96,9 +99,16 @@ def exact_quantiles(counts: DataFrame, keys: list[str], value: str, probs: tuple
     per_bucket = bucketed.groupBy(*keys, "_b").agg(F.sum("_w").alias("_c"))
     before = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     starts = per_bucket.withColumn("_start", F.coalesce(F.sum("_c").over(before), F.lit(0)))
-    pos = F.col("_p") * (F.col("_n") - 1)
+    if rule == "linear":
+        pos = F.col("_p") * (F.col("_n") - 1)
+    elif rule == "inverse_cdf":
+        pos = F.greatest(F.ceil(F.col("_p") * F.col("_n") - F.lit(1e-9)) - 1, F.lit(0)).cast("double")
+    else:
+        raise ValueError("rule must be 'linear' or 'inverse_cdf'")
     wanted = sketch.select(*keys, "_n", F.explode(F.array(*[F.lit(float(p)) for p in probs])).alias("_p")).withColumn(
-        "_k", F.explode(F.array_distinct(F.array(F.floor(pos), F.least(F.ceil(pos), F.col("_n") - 1))))
+        "_pos", pos
+    ).withColumn(
+        "_k", F.explode(F.array_distinct(F.array(F.floor("_pos"), F.least(F.ceil("_pos"), F.col("_n") - 1))))
     )
     located = wanted.join(starts, keys).where(
         (F.col("_k") >= F.col("_start")) & (F.col("_k") < F.col("_start") + F.col("_c"))
@@ -109,10 +119,10 @@ def exact_quantiles(counts: DataFrame, keys: list[str], value: str, probs: tuple
     picked = located.join(ranged, [*keys, "_b"]).where(
         (F.col("_k") >= F.col("_start") + F.col("_upto") - F.col("_w")) & (F.col("_k") < F.col("_start") + F.col("_upto"))
     )
-    at = picked.groupBy(*keys, "_p", "_n").agg(
+    at = picked.groupBy(*keys, "_p", "_pos").agg(
         F.min(F.struct("_k", v.alias("_v"))).alias("_lo"), F.max(F.struct("_k", v.alias("_v"))).alias("_hi")
     )
-    frac = F.col("_p") * (F.col("_n") - 1) - F.col("_lo._k")
+    frac = F.col("_pos") - F.col("_lo._k")
     return at.select(*keys, "_p", (F.col("_lo._v") + frac * (F.col("_hi._v") - F.col("_lo._v"))).alias("_q"))
 
 

@@ -127,3 +127,24 @@ def test_exact_quantiles_edge_cases(spark):
         vals = np.array([v for k, v in rows if k == g])
         for p in (0.0, 0.25, 0.5, 0.9, 1.0):
             assert abs(got[(g, p)] - np.quantile(vals, p)) < 1e-12
+
+
+def test_exact_quantiles_inverse_cdf(spark):
+    import math
+
+    import numpy as np
+
+    rows = [("one", 5.0), ("two", 1.0), ("two", 3.0)] + [("ties", float(v)) for v in [2] * 50 + [7] * 3 + [1] * 10]
+    rows += [("wide", float(v)) for v in np.random.default_rng(5).normal(size=501)]
+    df = spark.createDataFrame(rows, "g string, value double")
+    counts = quality.value_counts(df, ["g"], "value")
+    probs = (0.0, 0.1, 0.5, 0.9, 1.0)
+    q = quality.exact_quantiles(counts, ["g"], "value", probs, buckets=8, rule="inverse_cdf")
+    got = {(r.g, r._p): r._q for r in q.collect()}
+    for g in ("one", "two", "ties", "wide"):
+        vals = sorted(v for k, v in rows if k == g)
+        for p in probs:
+            # smallest value whose share of values at or below it reaches p
+            want = next(v for v in vals if sum(x <= v for x in vals) >= p * len(vals) - 1e-9)
+            assert got[(g, p)] == want
+            assert got[(g, p)] == vals[max(1, math.ceil(p * len(vals) - 1e-9)) - 1]
