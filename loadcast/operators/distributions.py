@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from loadcast.functions import kernels
+from loadcast.operators.joins import broadcast_if_small
 from loadcast.session import ship_by_value
 from loadcast.functions.numeric import (
     LN_SQRT_2PI,
@@ -58,13 +59,14 @@ def p(i: int) -> Column:
 def forecast_rows(forecasts: DataFrame, specs: DataFrame, families: Sequence[str] | None = None) -> DataFrame:
     """Distinct forecast rows without NaN or missing parameters, with their family and grid levels.
 
-    ``model_specs`` is a configuration table with one row per model, so it is broadcast.
+    ``model_specs`` is a configuration table with one row per model; it is broadcast after a
+    size check.
     """
     ok = forecasts.where(~F.exists("params", lambda x: x.isNull() | F.isnan(x)))
     spec = specs.select("model", "family", "n_params", "min_level", "max_level")
     if families is not None:
         spec = spec.where(F.col("family").isin(list(families)))
-    return ok.dropDuplicates().join(F.broadcast(spec), "model", "inner")
+    return ok.dropDuplicates().join(broadcast_if_small(spec), "model", "inner")
 
 
 def observations(merged: DataFrame, scale: Column | float = 1.0, value: str = "load") -> DataFrame:

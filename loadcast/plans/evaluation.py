@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from loadcast.operators import cleaning, climatology, quality, scores
 from loadcast.operators import distributions as D
+from loadcast.operators.joins import broadcast_if_small
 from loadcast.plans import jobs
 from loadcast.sources import datasets
 from loadcast.sources import tables as T
@@ -75,7 +76,7 @@ def evaluate_bernstein_flow(spark: SparkSession, d: str) -> DataFrame:
 def noncrossing_quantiles(spark: SparkSession, d: str) -> DataFrame:
     """Ordered quantiles of every distinct grid row (NaN parameters give NaN values)."""
     grid = specs(spark, d).where(F.col("family") == "quantile_grid").select("model")
-    f = forecast_table(spark, d).join(F.broadcast(grid), "model", "left_semi").dropDuplicates()
+    f = forecast_table(spark, d).join(broadcast_if_small(grid), "model", "left_semi").dropDuplicates()
     return f.select(*FK, D.noncrossing(F.col("params")).alias("quantiles"))
 
 
@@ -174,6 +175,7 @@ def ensemble_rows(members: DataFrame, obs_keys: DataFrame, levels: Sequence[floa
     cells = climatology.with_cell(obs_keys)
     ens = D.ensemble_scores(members, cells)
     qt = D.ensemble_quantile_table(members, levels)
+    # One quantile row per calendar cell (at most 366 × 48), whatever the number of meters.
     out = ens.join(cells.select(KEY, TS, "origin_ts", "day_of_year", "slot"), [KEY, TS]).join(
         F.broadcast(qt), ["day_of_year", "slot"]
     )

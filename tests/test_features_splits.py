@@ -53,6 +53,33 @@ def test_asof_join_backward(spark):
     assert got == [10.0, 10.0, 12.0, 12.0, 14.0]
 
 
+def test_asof_join_across_days_matches_brute_force(spark):
+    import random
+
+    rnd = random.Random(11)
+    base = ts("2024-01-01 00:00")
+    # covariates on a few scattered days only, some null, some repeated at one time
+    cov_rows = []
+    for day in (1, 2, 6, 9):
+        for h in sorted(rnd.sample(range(24), 3)):
+            cov_rows.append((base + dt.timedelta(days=day, hours=h), rnd.choice([None, float(rnd.randint(-5, 30))])))
+    cov_rows += [(base + dt.timedelta(days=6), 3.0), (base + dt.timedelta(days=6), 4.0)]
+    steps = [0, 5, 48, 49, 100, 150, 288, 300, 400, 432, 433, 480, 520]
+    panel_rows = [(m, base + dt.timedelta(minutes=30 * k), 1.0) for m in (1, 2) for k in steps]
+    panel = spark.createDataFrame(panel_rows, P)
+    cov = spark.createDataFrame(cov_rows, "ts timestamp_ntz, temp_c double")
+    got = {(r.meter_id, r.ts): r.temp_c for r in features.join_covariates_asof(panel, cov).collect()}
+
+    def brute(t):
+        best = None
+        for c_ts, v in cov_rows:
+            if v is not None and c_ts <= t and (best is None or (c_ts, v) > best):
+                best = (c_ts, v)
+        return None if best is None else best[1]
+
+    assert got == {(m, t): brute(t) for m, t, _ in panel_rows}
+
+
 @pytest.mark.parametrize(
     "end,k_size,cut",
     [("2010-12-31 23:30", 2 / 18, "2010-11-01"), ("2010-12-01 00:00", 2 / 18, "2010-10-01")],
