@@ -20,7 +20,7 @@ from ranks of its members, never by attaching a member array to each observation
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from statistics import NormalDist
 
 import numpy as np
@@ -439,13 +439,19 @@ def present_families(specs: DataFrame) -> list[str]:
 # ---------------------------------------------------------------- composed evaluations
 
 def scored_rows(rows: DataFrame, obs: DataFrame, families: Sequence[str], what: Sequence[str] = ("cdf", "log_pdf"),
-                levels: Sequence[float] | None = None) -> DataFrame:
+                levels: Sequence[float] | None = None,
+                store: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Forecast rows with observations and the requested statistics of every family, as one frame.
 
     ``what`` may hold ``cdf``/``log_pdf``, ``mean``, ``crps`` and ``quantiles`` (needs ``levels``).
+    Each family reads the forecast-observation join; ``store`` (e.g. write to the shared
+    checkpoint folder and read back) makes that join, with its shuffles, run once for all
+    families instead of once per family.
     """
     frames = []
     joined = with_observations(rows, obs)
+    if store is not None and len(families) > 1:
+        joined = store(joined)
     for fam in families:
         f = family_frame(joined, fam)
         if "cdf" in what or "log_pdf" in what:

@@ -49,6 +49,11 @@ def observations(spark: SparkSession, d: str, scale: Column | float = 1.0) -> Da
     return D.observations(merged, scale)
 
 
+def _store(spark: SparkSession):
+    """Writer of the forecast-observation join shared by the family branches of one job."""
+    return lambda df: jobs.stored(spark, df, "scored-input")
+
+
 def family_scored(spark: SparkSession, d: str, family: str) -> DataFrame:
     joined = D.with_observations(rows(spark, d, [family]), observations(spark, d))
     return D.evaluate(D.family_frame(joined, family), family)
@@ -87,7 +92,7 @@ def forecast_quantiles(spark: SparkSession, d: str, levels: Sequence[float] = D.
 def prediction_bands(spark: SparkSession, d: str) -> DataFrame:
     """Observation, median and central 60% and 99% bands per forecast step."""
     s = D.scored_rows(rows(spark, d), observations(spark, d), families(spark, d), what=("quantiles",),
-                      levels=BAND_LEVELS)
+                      levels=BAND_LEVELS, store=_store(spark))
     q = F.col("quantiles")
     return s.select(*FK, TS, "y", q[0].alias("median"), q[1].alias("lo60"), q[2].alias("hi60"),
                     q[3].alias("lo99"), q[4].alias("hi99"))
@@ -109,7 +114,8 @@ def horizon_profile(spark: SparkSession, d: str) -> DataFrame:
 
 def all_scored(spark: SparkSession, d: str, what: Sequence[str], levels: Sequence[float] = D.DEFAULT_LEVELS,
                scale: Column | float = 1.0) -> DataFrame:
-    return D.scored_rows(rows(spark, d), observations(spark, d, scale), families(spark, d), what, levels)
+    return D.scored_rows(rows(spark, d), observations(spark, d, scale), families(spark, d), what, levels,
+                         store=_store(spark))
 
 
 def pinball_by_level(spark: SparkSession, d: str) -> DataFrame:
@@ -229,7 +235,8 @@ def model_scoreboard(spark: SparkSession, d: str, scale: float = 1.0, out: str |
     """Published loss and scores per model plus the baseline; one metrics report per model is written."""
     scored = all_scored(spark, d, ("cdf", "crps", "quantiles"), scale=scale)
     train = jobs.month_split(spark, d).where(F.col("split") == "train")
-    members = climatology.fit_climatology(train, scale=scale)
+    # Members feed both the ensemble scores and the quantile table: stored once, read twice.
+    members = jobs.stored(spark, climatology.fit_climatology(train, scale=scale), "members")
     board = scoreboard(scored, members, scale)
     path = write_metrics(board, out or scratch_dir(spark, "metrics"))
     return spark.read.schema(BOARD_SCHEMA).json(path).select(*scores.SCOREBOARD)
@@ -254,8 +261,12 @@ def end_to_end_evaluation(spark: SparkSession, d: str, test_size: float = 0.15,
     scale = peaks.where(F.col("split") == "train").agg(F.max("max_load")).scalar()
     test = datasets.read_split(spark, split_path, "test")
     obs = D.observations(test, scale)
-    scored = D.scored_rows(rows(spark, d), obs, families(spark, d), ("cdf", "crps", "quantiles"))
-    members = climatology.fit_climatology(labelled.where(F.col("split") == "train"), scale=scale)
+    scored = D.scored_rows(rows(spark, d), obs, families(spark, d), ("cdf", "crps", "quantiles"),
+                           store=lambda df: spark.read.parquet(jobs.write_parquet(df, f"{base}/scored-input")))
+    members_path = jobs.write_parquet(
+        climatology.fit_climatology(labelled.where(F.col("split") == "train"), scale=scale), f"{base}/members"
+    )
+    members = spark.read.parquet(members_path)
     board = scoreboard(scored, members, scale)
     path = write_metrics(board, f"{base}/metrics")
     return spark.read.schema(BOARD_SCHEMA).json(path).select(*scores.SCOREBOARD)

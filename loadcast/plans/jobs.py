@@ -54,6 +54,15 @@ def write_parquet(df: DataFrame, path: str, partition_by: tuple[str, ...] = ())
     return path
 
 
+def stored(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once as Parquet below the shared checkpoint folder and read back.
+
+    Used where several branches of one job read the same expensive intermediate: the stored
+    table cuts the lineage, so its shuffles run once and a lost executor does not recompute them.
+    """
+    return spark.read.parquet(write_parquet(df, scratch_dir(spark, name)))
+
+
 # ---------------------------------------------------------------- cleaning
 
 def timestamps_from_codes(spark: SparkSession, d: str) -> DataFrame:
