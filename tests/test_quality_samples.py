@@ -78,6 +78,18 @@ def test_window_counts_and_contents(spark):
             assert r.loads == [float(x) for x in range(r.window_no * shift, r.window_no * shift + h + p)]
 
 
+def test_window_strategies_agree(spark):
+    rows = [(m, T0 + dt.timedelta(minutes=30 * i), None if (i * m) % 7 == 3 else float(i * m))
+            for m, n in ((1, 40), (2, 23), (3, 9), (4, 31)) for i in range(n)]
+    panel = spark.createDataFrame(rows, "meter_id long, ts timestamp_ntz, load double")
+    for size, shift in ((12, 4), (12, 5), (10, 10), (9, 6)):
+        blocks = samples._windows(panel, size, shift, ["load"], ["meter_id"])
+        copies = samples._windows(panel, size, shift, ["load"], ["meter_id"], max_blocks=0)
+        got = sorted((r.meter_id, r.window_no, [tuple(x) for x in r._w]) for r in blocks.collect())
+        want = sorted((r.meter_id, r.window_no, [tuple(x) for x in r._w]) for r in copies.collect())
+        assert got == want and len(got) > 0
+
+
 def test_supervised_samples_roles(spark):
     panel = _series(spark, 60).withColumn("m", F.col("load") * 10)
     s = samples.supervised_samples(panel, 10, 5, 5, meta_cols=("m",), meta_offset=1)
