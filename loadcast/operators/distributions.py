@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from loadcast.functions import kernels
+from loadcast.functions.arrays import count_at_most
 from loadcast.operators.joins import broadcast_if_small
 from loadcast.session import ship_by_value
 from loadcast.functions.numeric import (
@@ -549,11 +550,20 @@ def ensemble_quantile_table(
     ranked = members.withColumn("_rank", F.row_number().over(in_cell.orderBy("value"))).withColumn(
         "_n", F.count(F.lit(1)).over(in_cell)
     )
-    lv = _levels_literal(levels)
-    wanted = ranked.select(*cell, "_n").distinct().select(
-        *cell, F.posexplode(lv).alias("_i", "level"), "_n"
-    ).withColumn("_rank", F.greatest(F.lit(1), F.ceil(F.col("level") * F.col("_n") - F.lit(1e-9))).cast("int"))
-    picked = wanted.join(ranked.select(*cell, "_rank", "value"), [*cell, "_rank"])
+    # Wanted ranks grow with the level, so the levels a member answers form one run: those
+    # with (k - 1 + ε)/n < p ≤ (k + ε)/n for its rank k (all p ≤ (k + ε)/n when k = 1).
+    order = sorted(range(len(levels)), key=lambda i: levels[i])
+    ascending = [float(levels[i]) for i in order]
+    k, n, eps = F.col("_rank"), F.col("_n"), F.lit(1e-9)
+    hi = count_at_most(ascending, (k + eps) / n)
+    lo = F.when(k == 1, F.lit(0)).otherwise(count_at_most(ascending, (k - 1 + eps) / n))
+    original = F.array(*[F.lit(i) for i in order])
+    picked = (
+        ranked.withColumns({"_lo": lo, "_hi": hi})
+        .where(F.col("_hi") > F.col("_lo"))
+        .select(*cell, "value", F.explode(F.sequence("_lo", F.col("_hi") - 1)).alias("_j"))
+        .withColumn("_i", F.element_at(original, F.col("_j") + 1))
+    )
     return picked.groupBy(*cell).agg(
         F.transform(F.array_sort(F.collect_list(F.struct("_i", "value"))), lambda s: s["value"]).alias("quantiles")
     )

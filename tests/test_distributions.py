@@ -174,3 +174,25 @@ def test_ensemble_scores_from_ranks(spark):
     eps = 2.0**-23
     assert abs(got[11].log_pdf - math.log((0.5 - 0.25 + eps) / 0.02)) < 1e-12
     assert abs(got[10].log_pdf - math.log(eps / 0.02)) < 1e-12
+
+
+def test_ensemble_quantile_table_matches_brute_force(spark):
+    import math
+    import random
+
+    rnd = random.Random(9)
+    rows = []
+    for doy in (1, 2, 3):
+        for slot in (0, 7):
+            n = rnd.choice([1, 2, 5, 10, 37])
+            rows += [(doy, slot, m, float(rnd.choice([0.5, 1.0, rnd.random()]))) for m in range(n)]
+    members = spark.createDataFrame(rows, "day_of_year int, slot int, meter_id long, value double")
+    levels = (0.9, 0.1, 0.5, 0.01, 0.99, 0.3, 1.0, 0.25)
+    got = {(r.day_of_year, r.slot): r.quantiles for r in D.ensemble_quantile_table(members, levels).collect()}
+    cells = {}
+    for doy, slot, _, v in rows:
+        cells.setdefault((doy, slot), []).append(v)
+    for cell, vals in cells.items():
+        vals.sort()
+        want = [vals[max(1, math.ceil(p * len(vals) - 1e-9)) - 1] for p in levels]
+        assert got[cell] == want
