@@ -34,7 +34,6 @@ from loadcast.functions.arrays import count_at_most
 from loadcast.operators.joins import broadcast_if_small
 from loadcast.session import ship_by_value
 from loadcast.functions.numeric import (
-    LN_SQRT_2PI,
     crps_a,
     normal_crps,
     softplus,
