@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loadcast.session import ensure_checkpoint_dir
+
 # Rows above which a side is joined by shuffle instead of being copied to every executor.
 MAX_BROADCAST_ROWS = 2_000_000
 
@@ -16,6 +18,7 @@ def broadcast_if_small(side: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> D
     join read the same stored rows and the side's plan runs once.  Beyond the limit the
     join falls back to a shuffle (sort-merge) join on its keys.
     """
+    ensure_checkpoint_dir(side.sparkSession)
     saved = side.checkpoint(eager=True)
     if saved.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(saved)
