@@ -115,3 +115,20 @@ def test_split_by_days_cut_and_errors(spark):
     assert max(left) < ts("2024-01-06 12:00") <= min(r.ts for r in out.where("side = 'right'").collect())
     with pytest.raises(ValueError):
         splits.split_by_days(spark.createDataFrame(rows, P), 1.0)
+
+
+def test_broadcast_only_under_the_row_limit(spark):
+    from loadcast.operators.joins import broadcast_if_small
+
+    big = spark.range(200).withColumnRenamed("id", "k")
+    side = spark.range(50).withColumnRenamed("id", "k").withColumn("v", F.col("k") * 2)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        small = big.join(broadcast_if_small(side, max_rows=50), "k")
+        large = big.join(broadcast_if_small(side, max_rows=49), "k")
+        plan = lambda df: df._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" in plan(small)
+        assert "BroadcastHashJoin" not in plan(large)
+        assert sorted(r.v for r in small.collect()) == sorted(r.v for r in large.collect()) == [2 * i for i in range(50)]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
