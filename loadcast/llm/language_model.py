@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 
 from loadcast.llm.text import hash_words, mix64, split_words, text_slices
 
-BLOCK_BYTES = 12 << 20
+BLOCK_BYTES = 8 << 20
 END = np.uint64(0x9E3779B97F4A7C15)  # stands for the end of a text, and before its first word
 
 
