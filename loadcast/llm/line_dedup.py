@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from loadcast.llm.text import WHITE_SPACE
 from loadcast.operators.joins import broadcast_if_small
+from loadcast.session import ensure_checkpoint_dir
 
 SKETCH_BITS = 10
 # Three standard errors of a sketch with 2**SKETCH_BITS registers.
@@ -34,12 +35,12 @@ def site_lines(docs: DataFrame, id_col: str, text_col: str, site_col: str) -> Da
 def spread_lines(lines: DataFrame, min_sites: int) -> DataFrame:
     """Hashes of the lines on at least ``min_sites`` sites, each with the smallest id that shows it."""
     estimate = F.hll_sketch_estimate(F.hll_sketch_agg("site", F.lit(SKETCH_BITS)))
-    sketched = broadcast_if_small(
+    sketched = (
         lines.groupBy("line").agg(estimate.alias("sites"), F.min("id").alias("first"))
-        .where(F.col("sites") >= min_sites * (1 - MARGIN) - 1)
+        .where(F.col("sites") >= min_sites * (1 - MARGIN) - 1).checkpoint()
     )
-    near = sketched.where(F.col("sites") <= min_sites * (1 + MARGIN) + 1)
-    counted = lines.join(near.select("line"), "line", "left_semi").groupBy("line").agg(F.countDistinct("site").alias("exact"))
+    near = broadcast_if_small(sketched.where(F.col("sites") <= min_sites * (1 + MARGIN) + 1).select("line"))
+    counted = lines.join(near, "line", "left_semi").groupBy("line").agg(F.countDistinct("site").alias("exact"))
     return sketched.join(counted, "line", "left").where(F.coalesce("exact", "sites") >= min_sites).select("line", "first")
 
 
@@ -53,8 +54,9 @@ def drop_spread_lines(
     never counted nor dropped, a null site is no site, and a null text stays null.  Repeated rows
     are treated alike.  Texts are read four times and shuffled once at most.
     """
+    ensure_checkpoint_dir(docs.sparkSession)
     lines = site_lines(docs, id_col, text_col, site_col)
-    spread = spread_lines(lines, min_sites)
+    spread = broadcast_if_small(spread_lines(lines, min_sites))
     dropped = (
         lines.join(spread, "line").where(~F.col("id").eqNullSafe(F.col("first")))
         .groupBy(F.col("id").alias("_id")).agg(F.collect_set("line").alias("_spread"))
