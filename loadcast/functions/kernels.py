@@ -265,26 +265,25 @@ def mixture_pdf(w: np.ndarray, locs: np.ndarray, sds: np.ndarray, x: np.ndarray)
 def mixture_quantiles(params: np.ndarray, levels: np.ndarray) -> np.ndarray:
     """Root of F(x) = p, bracketed by the smallest and largest component quantile.
 
-    A short bisection narrows the bracket, then Newton steps kept inside it polish the root.
+    Newton steps, replaced by the middle of the bracket where they leave it and in every third
+    round, until all roots are found to about 1e-10.
     """
     w, locs, sds = mixture_parts(params)
-    z = norm_ppf(np.asarray(levels, dtype=float))
-    comp = locs[:, None, :] + sds[:, None, :] * z[None, :, None]
+    levels = np.asarray(levels, dtype=float)
+    comp = locs[:, None, :] + sds[:, None, :] * norm_ppf(levels)[None, :, None]
     lo, hi = comp.min(-1), comp.max(-1)
-    p = np.broadcast_to(np.asarray(levels, dtype=float), lo.shape)
-    for _ in range(12):
-        mid = 0.5 * (lo + hi)
-        below = mixture_cdf(w, locs, sds, mid) < p
-        lo = np.where(below, mid, lo)
-        hi = np.where(below, hi, mid)
     x = 0.5 * (lo + hi)
-    for _ in range(8):
-        f = mixture_cdf(w, locs, sds, x) - p
-        d = mixture_pdf(w, locs, sds, x)
-        with np.errstate(divide="ignore", invalid="ignore"):
-            step = f / d
-        nxt = np.clip(np.where(np.isfinite(step), x - step, x), lo, hi)
-        lo = np.where(f < 0, np.maximum(lo, x), lo)
-        hi = np.where(f > 0, np.minimum(hi, x), hi)
-        x = np.clip(nxt, lo, hi)
+    for i in range(300):
+        f = mixture_cdf(w, locs, sds, x) - levels
+        lo, hi = np.where(f < 0, x, lo), np.where(f < 0, hi, x)
+        with np.errstate(divide="ignore", invalid="ignore", over="ignore"):
+            new = x - f / mixture_pdf(w, locs, sds, x)
+        new = np.where((new > lo) & (new < hi) & (i % 3 < 2), new, 0.5 * (lo + hi))
+        near = 1e-10 * np.abs(new)
+        found = (hi - lo <= near) | ((np.abs(new - x) <= near) & (i % 3 < 2))
+        x = new
+        if found.all():
+            break
+    order = np.argsort(levels)
+    x[:, order] = np.maximum.accumulate(x[:, order], axis=1)
     return x

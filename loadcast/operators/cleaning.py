@@ -22,6 +22,8 @@ from loadcast.functions.numeric import nan_to_null
 KEY = "meter_id"
 TS = "ts"
 LOAD = "load"
+# Loads that the meters report on a fault.
+METER_FAULTS = (999.999, 1234.567, 65535.0)
 
 
 def keep_category(readings: DataFrame, groups: DataFrame, category: int = 1) -> DataFrame:
@@ -82,23 +84,24 @@ def timestamps_from_codes(
     )
 
 
-def exact_sum(c: Column, decimals: int | None = 3) -> Column:
-    """Sum of the non-null, non-NaN values; NULL if there are none.
+def exact_total(c: Column) -> Column:
+    """Decimal sum of the non-null, non-NaN values; NULL if there are none.
 
-    With ``decimals`` the values are summed as integers of that many decimal places, so the
-    result is exact and does not depend on partitioning or row order.
+    Twelve decimal places and 26 digits before them are kept, so no usual load is rounded and the
+    sum does not depend on partitioning or row order.
     """
-    clean = nan_to_null(c)
-    if decimals is None:
-        return F.sum(clean)
-    scale = 10**decimals
-    return F.sum(F.round(clean * F.lit(scale)).cast("long")) / F.lit(float(scale))
+    return F.sum(nan_to_null(c).cast("decimal(38,12)"))
 
 
-def merge_duplicate_readings(decoded: DataFrame, decimals: int | None = 3) -> DataFrame:
+def drop_faults(readings: DataFrame, faults: tuple[float, ...] = METER_FAULTS) -> DataFrame:
+    """Reads with the loads that meters report on a fault set to NULL."""
+    return readings.withColumn(LOAD, F.when(~F.col(LOAD).isin(*faults), F.col(LOAD)))
+
+
+def merge_duplicate_readings(decoded: DataFrame) -> DataFrame:
     """One row per ``(meter_id, ts)``: summed load and the number of input rows."""
     return decoded.groupBy(KEY, TS).agg(
-        exact_sum(F.col(LOAD), decimals).alias(LOAD), F.count(F.lit(1)).alias("n_rows")
+        exact_total(F.col(LOAD)).cast("double").alias(LOAD), F.count(F.lit(1)).alias("n_rows")
     )
 
 

@@ -66,7 +66,7 @@ def forecast_rows(forecasts: DataFrame, specs: DataFrame, families: Sequence[str
     spec = specs.select("model", "family", "n_params", "min_level", "max_level")
     if families is not None:
         spec = spec.where(F.col("family").isin(list(families)))
-    return ok.dropDuplicates().join(broadcast_if_small(spec), "model", "inner")
+    return ok.join(broadcast_if_small(spec), "model", "inner").dropDuplicates()
 
 
 def observations(merged: DataFrame, scale: Column | float = 1.0, value: str = "load") -> DataFrame:

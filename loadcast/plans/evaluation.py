@@ -51,7 +51,7 @@ def observations(spark: SparkSession, d: str, scale: Column | float = 1.0) -> Da
 
 def _store(spark: SparkSession):
     """Writer of the forecast-observation join shared by the family branches of one job."""
-    return lambda df: jobs.stored(spark, df, "scored-input")
+    return lambda df: jobs.stored(spark, df, "scored-input", ("family",))
 
 
 def family_scored(spark: SparkSession, d: str, family: str) -> DataFrame:
@@ -119,9 +119,10 @@ def all_scored(spark: SparkSession, d: str, what: Sequence[str], levels: Sequenc
 
 
 def pinball_by_level(spark: SparkSession, d: str) -> DataFrame:
-    q = D.forecast_quantiles(rows(spark, d), families(spark, d))
-    joined = q.join(observations(spark, d), [KEY, TS], "inner")
-    return scores.pinball_by_level(joined).select("model", "level", "n_rows", "mean_loss")
+    s = all_scored(spark, d, ("quantiles",))
+    levels = F.array(*[F.lit(float(p)) for p in D.DEFAULT_LEVELS]).alias("level")
+    pairs = s.select("model", "y", F.inline(F.arrays_zip(levels, F.col("quantiles").alias("quantile"))))
+    return scores.pinball_by_level(pairs).select("model", "level", "n_rows", "mean_loss")
 
 
 def multi_quantile_loss(spark: SparkSession, d: str) -> DataFrame:

@@ -54,13 +54,13 @@ def write_parquet(df: DataFrame, path: str, partition_by: tuple[str, ...] = ())
     return path
 
 
-def stored(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+def stored(spark: SparkSession, df: DataFrame, name: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
     """``df`` written once as Parquet below the shared checkpoint folder and read back.
 
     Used where several branches of one job read the same expensive intermediate: the stored
     table cuts the lineage, so its shuffles run once and a lost executor does not recompute them.
     """
-    return spark.read.parquet(write_parquet(df, scratch_dir(spark, name)))
+    return spark.read.parquet(write_parquet(df, scratch_dir(spark, name), partition_by))
 
 
 # ---------------------------------------------------------------- cleaning
@@ -100,11 +100,19 @@ def collect_series(spark: SparkSession, d: str) -> DataFrame:
     return cleaning.collect_series(merged_panel(spark, d))
 
 
-def prepare_panel(spark: SparkSession, d: str, min_rows: int | None = None, out: str | None = None) -> DataFrame:
-    """Raw reads to the clean panel, written as a Parquet table and read back."""
-    panel = cleaning.prepare_panel(readings(spark, d), T.read_table(spark, d, T.GROUPS), min_rows=min_rows)
-    path = write_parquet(panel.select(KEY, TS, LOAD), out or scratch_dir(spark, "panel"))
-    return spark.read.parquet(path)
+def prepare_panel(spark: SparkSession, d: str, min_rows: int | None = None, out: str | None = None,
+                  faults: bool = True) -> DataFrame:
+    """Raw reads to the clean panel, written as a Parquet table and read back.
+
+    Each run writes a new version below ``out``, so a rerun works whatever a stopped run left
+    there; ``datasets.read_version`` reads the newest complete one.  Without ``faults``, loads
+    that stand for a meter fault are dropped first.
+    """
+    reads = readings(spark, d) if faults else cleaning.drop_faults(readings(spark, d))
+    panel = cleaning.prepare_panel(reads, T.read_table(spark, d, T.GROUPS), min_rows=min_rows)
+    folder = out or scratch_dir(spark, "panel")
+    datasets.write_version(panel.select(KEY, TS, LOAD), folder)
+    return datasets.read_version(spark, folder)
 
 
 # ---------------------------------------------------------------- features
@@ -318,8 +326,12 @@ def shuffle_batches(spark: SparkSession, d: str, batch_size: int = 32, seed: int
 
 
 def build_datasets(spark: SparkSession, d: str, out: str | None = None, panel: DataFrame | None = None) -> DataFrame:
-    """Scaled train, validation and test samples from the stored splits, written per split."""
-    labelled = split_train_test(spark, d) if panel is None else panel
+    """Scaled train, validation and test samples from the splits of fault-free reads, written per split."""
+    if panel is None:
+        reads = cleaning.timestamps_from_codes(cleaning.drop_faults(readings(spark, d)))
+        labelled = split_train_test_from(spark, d, cleaning.merge_duplicate_readings(reads).select(KEY, TS, LOAD))
+    else:
+        labelled = panel
     data = datasets_plan.build_datasets(labelled)
     path = datasets_plan.write_samples(data, out or scratch_dir(spark, "samples"))
     return spark.read.parquet(path).select(*datasets_plan.SAMPLE_COLS)
