@@ -157,44 +157,41 @@ class Flow:
         n = edges.shape[0]
         return nodes.reshape(n, -1), weights.reshape(n, -1)
 
-    def _bounds(self, eps: float) -> tuple[np.ndarray, np.ndarray]:
-        z = np.array([norm_ppf(np.array([eps]))[0], norm_ppf(np.array([1.0 - eps]))[0]])
-        u = self.u_at(np.broadcast_to(z, (self.a.shape[0], 2)).copy())
-        return u[:, 0], u[:, 1]
-
-    def mean(self, eps: float = 1e-12, panels: int = 8) -> np.ndarray:
-        """E[X] = x_lo + ∫ (1 - F) dx between the eps and 1 - eps quantiles."""
-        ul, ur = self._bounds(eps)
-        edges = np.sort(np.stack([ul, np.clip(0.0, ul, ur), np.clip(1.0, ul, ur), ur], axis=1), axis=1)
-        nodes, weights = self._panels(edges, panels)
-        surv = 1.0 - norm_cdf(self.h(nodes))
-        return (ul + self.b) / self.a + (surv * weights).sum(1) / self.a
-
-    def crps(self, y: np.ndarray, eps: float = 1e-10, panels: int = 8) -> np.ndarray:
-        """∫ (F(x) - 1{x ≥ y})² dx, integrated in u = a·x - b between the eps quantiles and y."""
+    def _edges(self) -> np.ndarray:
+        """Panel edges in u over the whole distribution, tails included.
+
+        They lie at fixed quantiles, so the CDF changes little within a panel however steep the
+        flow is, and at 0 and 1, where ``h`` turns linear.
+        """
+        half = np.array([1.0, 2.0, 3.0, 4.0, 5.0, 7.0, 10.0, 16.0, 37.0])
+        z = np.concatenate([-half[::-1], [0.0], half])
+        u = self.u_at(np.broadcast_to(z, (self.a.shape[0], len(z))).copy())
+        turns = [np.clip(t, u[:, :1], u[:, -1:]) for t in (0.0, 1.0)]
+        return np.sort(np.concatenate([u, *turns], axis=1), axis=1)
+
+    def mean(self, panels: int = 1) -> np.ndarray:
+        """E[X] = median + ∫ (1 - F) dx above it - ∫ F dx below it."""
+        median = self.u_at(np.zeros(self.a.shape[0]))
+        nodes, weights = self._panels(np.sort(np.concatenate([self._edges(), median[:, None]], axis=1), axis=1), panels)
+        side = np.sign(nodes - median[:, None])
+        return (median + self.b + (side * norm_cdf(-side * self.h(nodes)) * weights).sum(1)) / self.a
+
+    def crps(self, y: np.ndarray, panels: int = 1) -> np.ndarray:
+        """∫ (F(x) - 1{x ≥ y})² dx, integrated in u = a·x - b."""
         uy = self.a * y - self.b
-        ul, ur = self._bounds(eps)
-        lo, hi = np.minimum(ul, uy), np.maximum(ur, uy)
-        edges = np.sort(np.stack([lo, np.clip(uy, lo, hi), np.clip(0.0, lo, hi), np.clip(1.0, lo, hi), hi], axis=1), axis=1)
+        edges = np.sort(np.concatenate([self._edges(), uy[:, None]], axis=1), axis=1)
         nodes, weights = self._panels(edges, panels)
-        f = norm_cdf(self.h(nodes))
-        step = (nodes >= uy[:, None]).astype(float)
-        return ((f - step) ** 2 * weights).sum(1) / self.a
-
-    def sd(self, eps: float = 1e-12, panels: int = 8) -> np.ndarray:
-        """Standard deviation from E[X²] = ∫ 2x(1 - F) dx - ∫ 2x F dx, by the same quadrature."""
-        ul, ur = self._bounds(eps)
-        edges = np.sort(np.stack([ul, np.clip(0.0, ul, ur), np.clip(1.0, ul, ur), ur], axis=1), axis=1)
+        beyond = norm_cdf(np.where(nodes >= uy[:, None], -1.0, 1.0) * self.h(nodes))
+        return (beyond**2 * weights).sum(1) / self.a
+
+    def sd(self, panels: int = 1) -> np.ndarray:
+        """Standard deviation: E[(X - m)²] = ∫ 2 |x - m| P(X lies beyond x, away from m) dx."""
+        middle = self.a * self.mean(panels) - self.b
+        edges = np.sort(np.concatenate([self._edges(), middle[:, None]], axis=1), axis=1)
         nodes, weights = self._panels(edges, panels)
-        x = (nodes + self.b[:, None]) / self.a[:, None]
-        f = norm_cdf(self.h(nodes))
-        dens_w = weights / self.a[:, None]
-        mean = self.mean(eps, panels)
-        xl = ((ul + self.b) / self.a)[:, None]
-        # E[(X - c)²] with c = x_lo: ∫ 2(x - c)(1 - F) dx over [x_lo, x_hi].
-        second = (2.0 * (x - xl) * (1.0 - f) * dens_w).sum(1)
-        var = second - (mean - xl[:, 0]) ** 2
-        return np.sqrt(np.maximum(var, 0.0))
+        away = nodes - middle[:, None]
+        beyond = norm_cdf(-np.sign(away) * self.h(nodes))
+        return np.sqrt((2.0 * np.abs(away) * beyond * weights).sum(1)) / self.a
 
 
 def _chunks(n: int, size: int = 256):

@@ -169,6 +169,12 @@ def mixture_mean() -> Column:
     return sum((_w(i) * _loc(i) for i in range(N_COMPONENTS)), F.lit(0.0))
 
 
+def mixture_sd() -> Column:
+    """√ Σ wᵢ (σᵢ² + (μᵢ - μ)²) with μ the mixture's mean."""
+    off = [_loc(i) - mixture_mean() for i in range(N_COMPONENTS)]
+    return F.sqrt(sum((_w(i) * (_sd(i) * _sd(i) + off[i] * off[i]) for i in range(N_COMPONENTS)), F.lit(0.0)))
+
+
 def mixture_crps(y: Column) -> Column:
     """Σ wᵢ A(y - μᵢ, σᵢ) - ½ ΣΣ wᵢwⱼ A(μᵢ - μⱼ, √(σᵢ² + σⱼ²)) (Grimit et al. 2006).
 
@@ -197,17 +203,27 @@ def noncrossing(params: Column) -> Column:
     )
 
 
-def with_grid(df: DataFrame) -> DataFrame:
-    """Add ``values`` (ordered quantiles) and the level step of the grid."""
+def with_grid(df: DataFrame, values: Column | None = None) -> DataFrame:
+    """Add ``values`` (ordered quantiles, by default those of ``params``) and the level step of the grid."""
     n = F.col("n_params")
     return df.withColumns(
         {
-            "values": noncrossing(F.col("params")),
+            "values": noncrossing(F.col("params")) if values is None else values,
             "_lstep": (F.col("max_level") - F.col("min_level")) / (n - F.lit(1)),
         }
     )
 
 
+def with_ready_grid(df: DataFrame, min_level: float, max_level: float, quantiles: str = "quantiles") -> DataFrame:
+    """Rows whose ``quantiles`` are final values at evenly spaced levels, as quantile-grid rows.
+
+    Nothing is summed or transformed.  Rows with a missing quantile are dropped.
+    """
+    whole = df.where(F.col(quantiles).isNotNull() & ~F.exists(quantiles, lambda q: q.isNull() | F.isnan(q)))
+    levels = {"n_params": F.size(quantiles), "min_level": F.lit(float(min_level)), "max_level": F.lit(float(max_level))}
+    return with_grid(whole.withColumns(levels), F.col(quantiles))
+
+
 def _level(k: Column) -> Column:
     """Level of knot k (0-based)."""
     return F.col("min_level") + k * F.col("_lstep")
@@ -250,6 +266,19 @@ def grid_mean() -> Column:
     return F.col("min_level") * first + middle + (F.lit(1.0) - F.col("max_level")) * last
 
 
+def grid_sd() -> Column:
+    """Exact standard deviation of the same distribution as ``grid_mean``."""
+    def spread(mean: Column) -> Column:
+        off = F.transform("values", lambda v: v - mean)
+        first, last = off[0], F.element_at(off, -1)
+        pairs = F.zip_with(F.slice(off, 1, F.size(off) - 1), F.slice(off, 2, F.size(off) - 1), lambda a, b: (a * a + a * b + b * b) / 3.0)
+        middle = F.aggregate(pairs, F.lit(0.0), lambda acc, x: acc + x) * F.col("_lstep")
+        return F.sqrt(F.col("min_level") * first * first + middle + (F.lit(1.0) - F.col("max_level")) * last * last)
+
+    # The mean is bound once, as the only element of an array.
+    return F.transform(F.array(grid_mean()), spread)[0]
+
+
 def grid_crps(y: Column) -> Column:
     """∫ (F - 1{x ≥ y})², summed exactly over the linear segments and the two outer pieces."""
     v = F.col("values")
@@ -390,6 +419,19 @@ def mean_of(frame: DataFrame, family: str) -> DataFrame:
     raise ValueError(f"unknown family {family!r}")
 
 
+def sd_of(frame: DataFrame, family: str) -> DataFrame:
+    """Add the predictive standard deviation ``sd``."""
+    if family == "normal":
+        return frame.withColumn("sd", normal_sd())
+    if family == "mixture":
+        return frame.withColumn("sd", mixture_sd())
+    if family == "quantile_grid":
+        return frame.withColumn("sd", grid_sd())
+    if family == "bernstein_flow":
+        return frame.withColumn("sd", _flow_sd(F.col("params")))
+    raise ValueError(f"unknown family {family!r}")
+
+
 def crps_of(frame: DataFrame, family: str, y: str = "y") -> DataFrame:
     """Add ``crps`` at ``y``: closed forms, exact segment sums for grids, quadrature for flows."""
     yc = F.col(y)
@@ -443,7 +485,7 @@ def scored_rows(rows: DataFrame, obs: DataFrame, families: Sequence[str], what:
                 store: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Forecast rows with observations and the requested statistics of every family, as one frame.
 
-    ``what`` may hold ``cdf``/``log_pdf``, ``mean``, ``crps`` and ``quantiles`` (needs ``levels``).
+    ``what`` may hold ``cdf``/``log_pdf``, ``mean``, ``sd``, ``crps`` and ``quantiles`` (needs ``levels``).
     Each family reads the forecast-observation join; ``store`` (e.g. write to the shared
     checkpoint folder and read back) makes that join, with its shuffles, run once for all
     families instead of once per family.
@@ -458,12 +500,14 @@ def scored_rows(rows: DataFrame, obs: DataFrame, families: Sequence[str], what:
             f = evaluate(f, fam)
         if "mean" in what:
             f = mean_of(f, fam)
+        if "sd" in what:
+            f = sd_of(f, fam)
         if "crps" in what:
             f = crps_of(f, fam)
         if "quantiles" in what:
             f = quantiles_of(f, fam, levels or DEFAULT_LEVELS)
         keep = ["model", KEY, "origin_ts", "step", TS, "y", "family", "n_params", "min_level", "max_level"]
-        stats = [c for c in ("cdf", "log_pdf", "mean", "crps", "quantiles") if c in f.columns]
+        stats = [c for c in ("cdf", "log_pdf", "mean", "sd", "crps", "quantiles") if c in f.columns]
         frames.append(f.select(*keep, *stats))
     return union_families(frames)
 

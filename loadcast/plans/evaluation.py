@@ -98,6 +98,19 @@ def prediction_bands(spark: SparkSession, d: str) -> DataFrame:
                     q[3].alias("lo99"), q[4].alias("hi99"))
 
 
+def mean_sd_bands(spark: SparkSession, d: str) -> DataFrame:
+    """Observation, predictive mean and the bands one and two standard deviations around it."""
+    s = all_scored(spark, d, ("mean", "sd"))
+    off = lambda k: F.col("mean") + k * F.col("sd")
+    return s.select(*FK, TS, "y", "mean", "sd", off(-1).alias("lo1"), off(1).alias("hi1"), off(-2).alias("lo2"), off(2).alias("hi2"))
+
+
+def check_calibration(spark: SparkSession, d: str, bands: Sequence[float] = (0.6, 0.99)) -> DataFrame:
+    """Can the forecast bands be trusted?  Shares of loads below, inside and above them, and their width."""
+    levels = sorted({level for band in bands for level in scores.band_levels(band)})
+    return scores.calibration(all_scored(spark, d, ("cdf", "quantiles"), levels), levels, bands)
+
+
 def horizon_profile(spark: SparkSession, d: str) -> DataFrame:
     """Flow forecasts as independent steps: joint log density, and per-step CDFs and medians."""
     fam = ["bernstein_flow"]
