@@ -23,7 +23,10 @@ from pyspark.sql import types as T
 
 from loadcast.llm.text import hash_words, mix64, split_words, text_slices
 
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 4 << 20
+# Strength of the fallback for states of one, two and three words: the likeliest for held-out text.
+# States of four words make it no likelier.
+PRIOR = (10000.0, 300.0, 0.3)
 END = np.uint64(0x9E3779B97F4A7C15)  # stands for the end of a text, and before its first word
 
 
@@ -68,6 +71,16 @@ def unpack_counts(packed: bytes, n: int) -> np.ndarray:
     return counts
 
 
+def pack_keys(keys: np.ndarray) -> bytes:
+    """Ascending keys as their steps, first all lowest bytes, then the next ones: the high ones are zero and compress away."""
+    return np.diff(keys, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def unpack_keys(packed: bytes) -> np.ndarray:
+    steps = np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(8, -1).T)
+    return np.cumsum(steps.view(np.uint64).ravel(), dtype=np.uint64)
+
+
 def ask_counts(block: int, runs: np.ndarray, starts: np.ndarray, training: np.ndarray, buckets: int) -> pa.RecordBatch:
     """A block's n-grams and their counts in its training texts, cut into the ranges of ``buckets``."""
     keys, _ = distinct_sorted(runs)
@@ -79,7 +92,7 @@ def ask_counts(block: int, runs: np.ndarray, starts: np.ndarray, training: np.nd
     used = np.flatnonzero(np.diff(edges))
     return pa.RecordBatch.from_arrays([
         pa.array(used), pa.array(np.full(len(used), block)),
-        pa.array([keys[edges[b] : edges[b + 1]].tobytes() for b in used], pa.binary()),
+        pa.array([pack_keys(keys[edges[b] : edges[b + 1]]) for b in used], pa.binary()),
         pa.array([pack_counts(own[edges[b] : edges[b + 1]]) for b in used], pa.binary()),
     ], ["bucket", "block", "keys", "counts"])
 
@@ -89,7 +102,7 @@ ASKED = "bucket long, block long, keys binary, counts binary"
 
 def _totals(asked: pa.Table) -> tuple[list[np.ndarray], np.ndarray]:
     """For every asking row, which of the bucket's distinct keys it holds; their total counts."""
-    keys = [np.frombuffer(k, np.uint64) for k in asked["keys"].to_pylist()]
+    keys = [unpack_keys(k) for k in asked["keys"].to_pylist()]
     distinct, _ = distinct_sorted(np.concatenate(keys))
     at, totals = [np.searchsorted(distinct, k) for k in keys], np.zeros(len(distinct), np.int64)
     for places, packed in zip(at, asked["counts"].to_pylist()):
@@ -129,7 +142,7 @@ def traverse(counts: np.ndarray, starts: np.ndarray, tokens: int, once: int, pri
 
 
 def score_texts(
-    docs: DataFrame, held_out: Column, order: int = 2, prior: tuple[float, ...] = (1000.0,),
+    docs: DataFrame, held_out: Column, prior: tuple[float, ...] = PRIOR,
     id_col: str = "doc_id", text_col: str = "text",
 ) -> DataFrame:
     """Score every whole text by a model learnt from the rows where ``held_out`` is not true.
@@ -138,8 +151,9 @@ def score_texts(
     training), ``train_tokens``, ``base_score`` and ``score``: log10 probabilities of the text by
     single words with half a count added to each, and by the automaton.  A null or empty text is
     its end alone; repeated rows are each counted and scored.  ``prior[k]`` is the strength of the
-    fallback for states of ``k + 1`` words.
+    fallback for states of ``k + 1`` words; the longest states have as many words as it has entries.
     """
+    order = len(prior) + 1
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(held_out, F.lit(False)).alias("held_out"), text.alias("text"))
     size = rows.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0
