@@ -45,7 +45,7 @@ def spread_lines(lines: DataFrame, min_sites: int) -> DataFrame:
 
 
 def drop_spread_lines(
-    docs: DataFrame, min_sites: int = 10, id_col: str = "doc_id", text_col: str = "text", site_col: str = "source",
+    docs: DataFrame, min_sites: int = 3, id_col: str = "doc_id", text_col: str = "text", site_col: str = "source",
 ) -> DataFrame:
     """``docs`` without the lines that stand on ``min_sites`` sites or more, plus counts.
 
