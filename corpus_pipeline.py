@@ -30,13 +30,17 @@ def drop_boilerplate(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each group of near copies, the one with the smallest id."""
-    groups = near_copies.group_near_copies(docs)
-    first = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("_first"))
-    kept = docs.join(first, F.col("doc_id").eqNullSafe(F.col("_first")), "left_semi")
+    """One document of each group of near copies, the one with the smallest id.
+
+    Ids may be missing or shared by different texts, so a row is named by its id and its text.
+    """
+    name = F.struct(F.col("doc_id").isNull().alias("no_id"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("text"))
+    groups = near_copies.group_near_copies(docs.select(name.alias("name"), "text"), id_col="name")
+    first = groups.where(F.col("name") == F.col("component_id")).select(F.col("name").alias("_first"))
+    kept = docs.join(first, name == F.col("_first"), "left_semi")
     # Only repeated rows need the further shuffle of texts.
     single = first.groupBy("_first").count().where("count > 1").isEmpty()
-    return kept if single else kept.dropDuplicates(["doc_id"])
+    return kept if single else kept.dropDuplicates(["doc_id", "text"])
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

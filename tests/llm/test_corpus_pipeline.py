@@ -16,3 +16,11 @@ def test_stages_keep_the_columns_and_take_effect(spark, small, tmp_path):
         if number == 2:
             assert docs.select("doc_id").distinct().count() == counts[-1]
     assert counts[0] > counts[1] == counts[2] >= counts[3] > 0 and counts[4] == counts[5] > 0
+
+
+def test_near_copies_go_but_texts_without_an_id_of_their_own_stay(spark, small):
+    # Made-up texts: four different ones lack an id or share it, the others are copies of these.
+    texts = [" ".join(f"{word}{i}" for i in range(30)) for word in ("sun", "sea", "sky", "oak")]
+    rows = [(None, texts[0]), (None, texts[1]), (7, texts[2]), (7, texts[3]), (None, texts[0]), (8, texts[1]), (9, texts[2]), (7, texts[3])]
+    kept = corpus_pipeline.drop_near_copies(spark, spark.createDataFrame(rows, "doc_id long, text string"), small)
+    assert sorted((r.text, r.doc_id) for r in kept.collect()) == sorted([(texts[0], None), (texts[1], 8), (texts[2], 7), (texts[3], 7)])
