@@ -7,15 +7,19 @@ back for the next.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadcast.llm import bpe, jobs, line_dedup, mixing, near_copies, quality
-from loadcast.llm.text import word_count
 from loadcast.session import scratch_dir
 from loadcast.sources.tables import read_table
 
 
+def row_name() -> Column:
+    """Names a document by its id, source and text, as ids may be missing or shared.  Those without an id come last."""
+    return F.struct(F.col("doc_id").isNull().alias("no_id"), F.col("doc_id").alias("id"), F.xxhash64("source", "text").alias("content"))
+
+
 def keep_good_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that pass the quality rules.  Rows of one id share a verdict: one good text keeps them."""
     verdicts = quality.judge_texts(docs, quality.fit_line_model(docs, read_table(spark, tables_dir, "labels")))
@@ -30,33 +34,31 @@ def drop_boilerplate(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each group of near copies, the one with the smallest id.
-
-    Ids may be missing or shared by different texts, so a row is named by its id and its text.
-    """
-    name = F.struct(F.col("doc_id").isNull().alias("no_id"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("text"))
+    """One document of each group of near copies, the one with the smallest id."""
+    name = row_name()
     groups = near_copies.group_near_copies(docs.select(name.alias("name"), "text"), id_col="name")
     first = groups.where(F.col("name") == F.col("component_id")).select(F.col("name").alias("_first"))
     kept = docs.join(first, name == F.col("_first"), "left_semi")
     # Only repeated rows need the further shuffle of texts.
     single = first.groupBy("_first").count().where("count > 1").isEmpty()
-    return kept if single else kept.dropDuplicates(["doc_id", "text"])
+    return kept if single else kept.dropDuplicates(["doc_id", "source", "text"])
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents as often as the weighted mix of their sources takes them.
+    """Documents as often as the weighted mix of their sources takes them, always whole.
 
-    A document that the mix takes in part appears with its first words only.  Repeated rows share
-    what is taken of them evenly.
+    The document at which a source reaches its target is taken or left, whichever is nearer to it.
     """
-    taken = mixing.words_taken(mixing.mix_sources(docs)).groupBy("id", "size").agg((F.sum("taken") / F.count("*")).cast("long").alias("_taken"))
-    wanted = taken.where("_taken > 0").select(F.col("id").alias("_id"), F.col("size").alias("_size"), "_taken")
-    size = F.col("_size")
-    copies = docs.join(wanted, F.col("doc_id").eqNullSafe(F.col("_id")) & (word_count("text") == size))
-    copies = copies.withColumn("_nth", F.explode(F.sequence(F.lit(1), F.ceil(F.col("_taken") / size))))
-    left = F.least(size, F.col("_taken") - (F.col("_nth") - 1) * size).cast("int")
-    text = F.when(left < size, mixing.first_words(F.col("text"), left)).otherwise(F.col("text"))
-    return copies.withColumn("text", text).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    name = row_name()
+    taken = mixing.words_taken(mixing.mix_sources(docs.withColumn("_name", name), id_col="_name"))
+    times = F.round(F.sum("taken") / F.col("size")).cast("int")
+    wanted = taken.where("size > 0").groupBy(F.col("id").alias("_id"), "size").agg(times.alias("_times"), F.count("*").alias("_rows"))
+    wanted = wanted.where("_times > 0").select("_id", "_times", "_rows").checkpoint()
+    # Repeated rows are taken together, so one of them stands for all.
+    single = wanted.where("_rows > 1").isEmpty()
+    rows = docs if single else docs.dropDuplicates(["doc_id", "source", "text"])
+    copies = rows.join(wanted, name == F.col("_id"))
+    return copies.withColumn("_nth", F.explode(F.sequence(F.lit(1), F.col("_times")))).select(docs.columns)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

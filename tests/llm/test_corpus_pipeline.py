@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import collections
+
 import corpus_pipeline
+from loadcast.llm import mixing
 
 
 def test_stages_keep_the_columns_and_take_effect(spark, small, tmp_path):
@@ -22,5 +25,19 @@ def test_near_copies_go_but_texts_without_an_id_of_their_own_stay(spark, small):
     # Made-up texts: four different ones lack an id or share it, the others are copies of these.
     texts = [" ".join(f"{word}{i}" for i in range(30)) for word in ("sun", "sea", "sky", "oak")]
     rows = [(None, texts[0]), (None, texts[1]), (7, texts[2]), (7, texts[3]), (None, texts[0]), (8, texts[1]), (9, texts[2]), (7, texts[3])]
-    kept = corpus_pipeline.drop_near_copies(spark, spark.createDataFrame(rows, "doc_id long, text string"), small)
+    kept = corpus_pipeline.drop_near_copies(spark, spark.createDataFrame([(*r, "s") for r in rows], "doc_id long, text string, source string"), small)
     assert sorted((r.text, r.doc_id) for r in kept.collect()) == sorted([(texts[0], None), (texts[1], 8), (texts[2], 7), (texts[3], 7)])
+
+
+def test_the_mix_takes_documents_whole(spark, small):
+    # Made-up texts of 20 to 79 words; some lack an id, and one row is repeated.
+    rows = [(None if i % 9 == 0 else i, " ".join(f"w{i}" for _ in range(20 + i)), f"s{i % 3}") for i in range(60)]
+    docs = spark.createDataFrame([*rows, rows[5]], "doc_id long, text string, source string")
+    got = corpus_pipeline.mix_to_weights(spark, docs, small).collect()
+    times, words = collections.Counter(r.text for r in got), collections.Counter()
+    for r in got:
+        words[r.source] += len(r.text.split())
+    assert set(times) <= {text for _, text, _ in rows}
+    assert all(n <= (4 if text == rows[5][1] else 2) for text, n in times.items())
+    targets = {r.source: r.target for r in mixing.mix_sources(docs).documents.select("source", "target").distinct().collect()}
+    assert all(abs(words[s] - target) <= 79 / 2 + 1 for s, target in targets.items())
