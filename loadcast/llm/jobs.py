@@ -10,7 +10,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadcast.llm import bpe, language_model, line_dedup, mixing, near_copies, nearest, quality, secret_scan, sharding, web_archive
+from loadcast.llm import (
+    alignment, bpe, collocations, language_model, line_dedup, mixing, near_copies, nearest, piece_bpe, quality, secret_scan, sharding,
+    web_archive,
+)
 from loadcast.session import scratch_dir
 from loadcast.sources.tables import read_table
 
@@ -20,6 +23,11 @@ def default_vocabulary() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+def default_pieces() -> str:
+    """The SentencePiece model in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
 def _spans(findings: Column | str) -> Column:
     names = F.array(*map(F.lit, secret_scan.KINDS))
     return F.array_join(F.transform(findings, lambda f: F.concat_ws(":", F.element_at(names, f.kind + 1), f.start.cast("string"), f.stop.cast("string"))), ",")
@@ -86,3 +94,22 @@ def balanced_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Forty shards of near equal bytes, equal texts together."""
     placed = sharding.shard_documents(read_table(spark, tables_dir, "documents"))
     return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def piece_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Token count of every document by a SentencePiece model, with digests of its ids and of their decoded text."""
+    encoded = piece_bpe.encode_texts(read_table(spark, tables_dir, "documents"), default_pieces())
+    decoded = piece_bpe.decode_texts(encoded, default_pieces())
+    ids = F.array_join(F.col("ids").cast("array<string>"), " ")
+    return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def token_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How do the tokens of two tokenizers correspond in every document?"""
+    aligned = alignment.align_texts(read_table(spark, tables_dir, "documents"), default_vocabulary(), default_pieces(), digest=True)
+    return aligned.withColumnRenamed("groups", "groups_sha256")
+
+
+def top_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2000 strongest fixed phrases of every language."""
+    return collocations.rank_collocations(collocations.frequent_phrases(read_table(spark, tables_dir, "documents")))

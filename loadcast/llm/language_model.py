@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from loadcast.llm.packing import distinct_sorted, pack_counts, pack_keys, unpack_counts, unpack_keys
 from loadcast.llm.text import hash_words, mix64, split_words, text_slices
 
 BLOCK_BYTES = 4 << 20
@@ -53,34 +54,6 @@ def find_ngrams(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
     return np.stack(runs), begins
 
 
-def distinct_sorted(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct values in order, and how often each occurs."""
-    keys = np.sort(keys, axis=None)
-    first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[: len(keys)])
-    return keys[first], np.diff(np.append(first, len(keys)))
-
-
-def pack_counts(counts: np.ndarray) -> bytes:
-    """Counts as a byte each; those of 255 and more follow in full."""
-    return np.minimum(counts, 255).astype(np.uint8).tobytes() + counts[counts >= 255].astype(np.int64).tobytes()
-
-
-def unpack_counts(packed: bytes, n: int) -> np.ndarray:
-    counts = np.frombuffer(packed, np.uint8, n).astype(np.int64)
-    counts[counts == 255] = np.frombuffer(packed, np.int64, offset=n) if len(packed) > n else []
-    return counts
-
-
-def pack_keys(keys: np.ndarray) -> bytes:
-    """Ascending keys as their steps, first all lowest bytes, then the next ones: the high ones are zero and compress away."""
-    return np.diff(keys, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T.tobytes()
-
-
-def unpack_keys(packed: bytes) -> np.ndarray:
-    steps = np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(8, -1).T)
-    return np.cumsum(steps.view(np.uint64).ravel(), dtype=np.uint64)
-
-
 def ask_counts(block: int, runs: np.ndarray, starts: np.ndarray, training: np.ndarray, buckets: int) -> pa.RecordBatch:
     """A block's n-grams and their counts in its training texts, cut into the ranges of ``buckets``."""
     keys, _ = distinct_sorted(runs)
