@@ -15,21 +15,24 @@ from __future__ import annotations
 import hashlib
 import re
 from collections.abc import Iterable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from loadcast.llm import bpe
-from loadcast.llm.text import text_slices
+from loadcast.llm.text import join_tokens, text_slices
 from loadcast.session import scratch_dir
 
 BLOCK_BYTES = 4 << 20
 # The fast byte-level encoder cannot take longer runs of white space.
 LONG_SPACES = re.compile(r"\s{1000}")
+NOTHING = np.zeros(0, np.int64)
 
 
 class TokenPair:
@@ -45,21 +48,26 @@ class TokenPair:
         self.pieces = sentencepiece.SentencePieceProcessor(model_proto=model)
         names = ((i, self.pieces.id_to_piece(i)) for i in range(self.pieces.get_piece_size()))
         spelt = [bytes([int(name[1:-1], 16)]) if self.pieces.is_byte(i) else name.replace("▁", " ").encode() for i, name in names]
-        self.bytes = vocabulary["tokens"], spelt
-        self.sizes = tuple(np.fromiter(map(len, side), np.int64) for side in self.bytes)
-
-    def encode(self, text: str) -> tuple[list[int], list[int]]:
-        """Ids of a text, with a space before it, on both sides; none if a side does not give the same bytes."""
-        if not text:
-            return [], []
+        self.bytes = tuple(pa.array(side, pa.large_binary()) for side in (vocabulary["tokens"], spelt))
+        self.sizes = tuple(pc.binary_length(side).to_numpy() for side in self.bytes)
+
+    def encode(self, texts: list[str]) -> tuple[list[np.ndarray], list[np.ndarray]]:
+        """Ids of each text, with a space before it, on both sides; none if a side does not give the same bytes."""
+        left = [self.encode_bytes(" " + text) if text else NOTHING for text in texts]
+        right = [np.array(self.pieces.encode(text), np.int64) if text else NOTHING for text in texts]
+        expected = [(" " + text).encode() if text else b"" for text in texts]
+        for ids, side in zip((left, right), self.bytes):
+            joined = join_tokens(side, np.concatenate([NOTHING, *ids]), np.cumsum([0, *map(len, ids)]))
+            expected = [text if text == own else None for text, own in zip(expected, joined)]
+            if None in expected:
+                return self.encode([text if known is not None else "" for text, known in zip(texts, expected)])
+        return left, right
+
+    def encode_bytes(self, text: str) -> np.ndarray:
         if LONG_SPACES.search(text):
             self.slow = self.slow or bpe.Encoder(self.vocabulary | {"special": {}})
-            left = self.slow.encode([" " + text])[0].tolist()
-        else:
-            left = self.fast.encode_ordinary(" " + text)
-        right, expected = self.pieces.encode(text), b" " + text.encode()
-        same = all(b"".join(map(side.__getitem__, ids)) == expected for side, ids in zip(self.bytes, (left, right)))
-        return (left, right) if same else ([], [])
+            return self.slow.encode([text])[0].astype(np.int64)
+        return self.fast.encode_to_numpy(text, disallowed_special=()).astype(np.int64)
 
 
 def group_tokens(ends: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -90,7 +98,7 @@ def link_tokens(ends: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.nda
     return np.repeat(np.arange(len(left)), count), np.arange(count.sum()) - np.repeat(start - first, count)
 
 
-def write_groups(ids: tuple[np.ndarray, np.ndarray], groups: tuple[np.ndarray, np.ndarray], marks: list[str]) -> list[str]:
+def write_groups(ids: tuple[np.ndarray, np.ndarray], groups: tuple[np.ndarray, np.ndarray], marks: pa.Array) -> pa.Array:
     """Tokens of both sides in the order of their groups, each with the mark before it.
 
     ``marks`` holds the texts of all ids after ``;``, ``,`` and ``|`` in turn: a new group, a further token, the right side.
@@ -102,18 +110,23 @@ def write_groups(ids: tuple[np.ndarray, np.ndarray], groups: tuple[np.ndarray, n
     out = np.empty(len(a) + len(b), np.int64)
     out[place_a] = a + n * (np.diff(of_a, prepend=-1) == 0)
     out[place_b] = b + n * (2 - (np.diff(of_b, prepend=-1) == 0))
-    return [marks[i] for i in out.tolist()]
+    return marks.take(pa.array(out))
+
+
+def write_marks(n: int) -> pa.Array:
+    """The texts of ``n`` ids after each mark, as :func:`write_groups` takes them."""
+    return pa.array([mark + str(i) for mark in ";,|" for i in range(n)], pa.large_string())
 
 
 ROWS = ("n_a long, n_b long, n_groups long, n_links long, groups string, block long, "
         "links array<int>, times array<int>, pairs array<long>, found array<int>")
 
 
-def align_block(pair: TokenPair, marks: list[str], ids: pa.Array, texts: pa.Array, block: int, digest: bool) -> pa.RecordBatch:
+def align_block(pair: TokenPair, marks: pa.Array, ids: pa.Array, texts: pa.Array, block: int, digest: bool) -> pa.RecordBatch:
     """Rows of a block: one per text, with places in the block's list of distinct id pairs, and one with that list."""
-    encoded = [pair.encode(text.as_py()) for text in texts]
-    starts = [np.cumsum([0, *(len(e[side]) for e in encoded)]) for side in (0, 1)]
-    tokens = tuple(np.fromiter((i for e in encoded for i in e[side]), np.int64, starts[side][-1]) for side in (0, 1))
+    encoded = pair.encode(texts.to_pylist())
+    starts = [np.cumsum([0, *map(len, side)]) for side in encoded]
+    tokens = tuple(np.concatenate([NOTHING, *side]) for side in encoded)
     ends = tuple(np.cumsum(sizes[t]) for sizes, t in zip(pair.sizes, tokens))
     groups = group_tokens(ends)
     strings = write_groups(tokens, groups, marks)
@@ -123,20 +136,20 @@ def align_block(pair: TokenPair, marks: list[str], ids: pa.Array, texts: pa.Arra
     keys, times = np.unique(row * max(len(pairs), 1) + at, return_counts=True)
     rows, links = np.divmod(keys, max(len(pairs), 1))
     n = len(texts)
-    written = []
-    for i in range(n):
-        begin, end = starts[0][i] + starts[1][i], starts[0][i + 1] + starts[1][i + 1]
-        text = "".join(strings[begin:end])[1:]
-        written.append(hashlib.sha256(text.encode()).hexdigest() if digest and text else text)
+    places = np.frombuffer(strings.buffers()[1], np.int64)[starts[0] + starts[1]].tolist()
+    whole = memoryview(strings.buffers()[2] or b"")
+    # The first group of a text has a mark before it, too.
+    written = [whole[a + 1 : b] for a, b in pairwise(places)]
+    written = [hashlib.sha256(text).hexdigest() if digest and text else str(text, "ascii") for text in written]
     last = np.append(-1, groups[0])[starts[0]]
     counts = [np.diff(starts[0]), np.diff(starts[1]), np.diff(last), np.bincount(row, minlength=n)]
     cuts = pa.array(np.append(np.searchsorted(rows, np.arange(n + 1)), len(rows)).astype(np.int32))
-    whole = lambda values, kind: pa.array([None] * n + [values], pa.list_(kind))
+    listed = lambda values, kind: pa.array([None] * n + [values], pa.list_(kind))
     return pa.RecordBatch.from_arrays([
         pa.concat_arrays([ids, pa.nulls(1, ids.type)]), *(pa.array([*c.tolist(), None], pa.int64()) for c in counts),
         pa.array([*written, None], pa.string()), pa.array(np.full(n + 1, block)),
         *(pa.ListArray.from_arrays(cuts, pa.array(v.astype(np.int32))) for v in (links, times)),
-        whole(pairs, pa.int64()), whole(np.bincount(links, minlength=len(pairs)).astype(np.int32), pa.int32()),
+        listed(pairs, pa.int64()), listed(np.bincount(links, minlength=len(pairs)).astype(np.int32), pa.int32()),
     ], ["id", "n_a", "n_b", "n_groups", "n_links", "groups", "block", "links", "times", "pairs", "found"])
 
 
@@ -160,7 +173,7 @@ def align_texts(
         known = shared.value
         if "pair" not in known:
             known["pair"] = TokenPair(known["vocabulary"], known["model"])
-            known["marks"] = [mark + str(i) for mark in ";,|" for i in range(max(map(len, known["pair"].bytes)))]
+            known["marks"] = write_marks(max(map(len, known["pair"].bytes)))
         first = TaskContext.get().partitionId() << 32
         for i, part in enumerate(text_slices(batches, "text", BLOCK_BYTES)):
             yield align_block(known["pair"], known["marks"], part.column("id"), part.column("text"), first + i, digest)

@@ -22,31 +22,37 @@ from itertools import groupby, pairwise
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from loadcast.llm.text import text_slices
+from loadcast.llm.text import join_tokens, text_slices
 
 SPACE = "▁"  # stands for a space inside pieces
-CACHED_WORDS = 300_000
+CACHED_WORDS = 500_000
 LONGEST_CACHED = 64
 CHECKED_PAIRS = 1_000_000
 STRETCH = 1 << 20
+NEVER = -np.inf
 
 
-def merge(text: str, scores: dict[str, float]) -> list[str]:
-    """The pieces of a short text by the plain rule: join the best pair, of equal ones the first, until none is left."""
-    parts = list(text)
-    while len(parts) > 1:
-        found = [scores.get(a + b, -np.inf) for a, b in pairwise(parts)]
-        best = max(found)
-        if best == -np.inf:
-            break
+def merge(text: str, scores: dict[str, float]) -> list[tuple[float, str, str]]:
+    """Merge a short text by the plain rule: join the best pair, of equal ones the first, until none is left.
+
+    Returns every state on the way: the score of the merge that ends it, its first and its last part.
+    The last state has no further merge; a text that becomes one piece is then its first and last part.
+    """
+    parts, states = list(text), []
+    while True:
+        found = [scores.get(a + b, NEVER) for a, b in pairwise(parts)]
+        best = max(found, default=NEVER)
+        states.append((best, parts[0], parts[-1]))
+        if best == NEVER:
+            return states
         at = found.index(best)
         parts[at : at + 2] = [parts[at] + parts[at + 1]]
-    return parts
 
 
 def read_model(path: str) -> dict:
@@ -76,8 +82,8 @@ def read_model(path: str) -> dict:
         else:
             data.append(form.unk_surface.encode() if piece.type == kind.UNKNOWN else b"")
     # Pieces that their own characters never merge into cannot occur in any text.
-    made = [p for p in scores if merge(p, scores) == [p]]
-    return {"scores": scores, "ids": ids, "made": made, "bytes": data, "byte_ids": byte_ids, "end": form.eos_id}
+    made = {p: states for p in scores if (states := merge(p, scores))[-1][1] == p}
+    return {"scores": scores, "ids": ids, "made": made, "bytes": pa.array(data, pa.large_binary()), "byte_ids": byte_ids, "end": form.eos_id}
 
 
 class PieceEncoder:
@@ -87,7 +93,8 @@ class PieceEncoder:
         self.scores, self.byte_ids = model["scores"], [struct.pack("=i", i) for i in model["byte_ids"]]
         self.known = {c for piece in self.scores for c in piece}
         self.ids = {c: self.spell(c) for c in self.known} | {p: struct.pack("=i", i) for p, i in model["ids"].items()}
-        starts = {*model["made"], *self.known}
+        self.states = {c: [(NEVER, c, c)] for c in self.known} | model["made"]
+        starts = self.states
         self.longest = ahocorasick.Automaton()
         for piece in starts:
             self.longest.add_word(piece, piece)
@@ -101,9 +108,29 @@ class PieceEncoder:
         self.fitting: dict[tuple[str, str | None], str | None] = {}
         self.cache: dict[str, bytes] = {}
 
+    def stays(self, left: str, right: str) -> bool:
+        """Whether two pieces come out as they are when their joined text is merged anew.
+
+        The merges within each piece are known, so they are replayed side by side, the better one
+        first, until a pair across the border would come before both.
+        """
+        inner_left, inner_right = self.states[left], self.states[right]
+        i = j = 0
+        while True:
+            (before, _, last), (after, first, _) = inner_left[i], inner_right[j]
+            across = self.scores.get(last + first, NEVER)
+            if across > before and across >= after:
+                return False
+            if before >= after:
+                if before == NEVER:
+                    return True
+                i += 1
+            else:
+                j += 1
+
     def fit(self, left: str, piece: str | None) -> str | None:
-        """The longest start of ``piece`` that stays as it is when merged anew together with the piece before it."""
-        while piece and left and merge(left + piece, self.scores) != [left, piece]:
+        """The longest start of ``piece`` that can follow the piece before it."""
+        while piece and left and not self.stays(left, piece):
             piece = self.shorter[piece]
         return piece
 
@@ -111,7 +138,8 @@ class PieceEncoder:
         """Pieces of a text whose characters all occur in pieces."""
         longest, fitting, size = self.longest.iter_long, self.fitting, len(text)
         failed, pieces, last, at = bytearray(size // 8 + 1), [], "", 0
-        piece = next(longest(text))[1]
+        matches = longest(text)
+        piece = match = next(matches)[1]
         while True:
             try:
                 fit = fitting[last, piece]
@@ -123,7 +151,7 @@ class PieceEncoder:
                 failed[at >> 3] |= 1 << (at & 7)
                 at, piece = at - len(last), self.shorter[last]
                 pieces.pop()
-                last = pieces[-1] if pieces else ""
+                last, match = pieces[-1] if pieces else "", None
                 continue
             end = at + len(fit)
             if failed[end >> 3] >> (end & 7) & 1:
@@ -132,7 +160,10 @@ class PieceEncoder:
             pieces.append(fit)
             if end == size:
                 return pieces
-            at, last, piece = end, fit, next(longest(text, end))[1]
+            if fit is not match:
+                matches = longest(text, end)
+            at, last = end, fit
+            piece = match = next(matches)[1]
 
     def encode_word(self, word: str) -> bytes:
         """Ids of a word as 32-bit integers.  Characters without a piece become their bytes."""
@@ -167,13 +198,20 @@ class PieceEncoder:
         return b"".join(found)
 
 
-def decode_pieces(model: dict, ids: list[int]) -> str:
-    """Text of token ids.  The space put before a text goes; every byte that forms no character becomes U+FFFD."""
+def decode_pieces(model: dict, ids: np.ndarray, starts: np.ndarray) -> list[str]:
+    """Text of each run of token ids; run ``i`` goes from ``starts[i]`` to ``starts[i + 1]``.
+
+    The space put before a text goes; every byte that forms no character becomes U+FFFD.
+    """
     codecs.register_error("each_byte", lambda e: ("\ufffd" * (e.end - e.start), e.end))
-    text = b"".join(map(model["bytes"].__getitem__, ids)).decode("utf-8", "each_byte")
-    # A space that was spelt as a byte stays.
-    spelt = next((i for i in ids if model["bytes"][i]), None) == model["byte_ids"][ord(" ")]
-    return text if spelt else text.removeprefix(" ")
+    texts = []
+    for joined, start in zip(join_tokens(model["bytes"], ids, starts), starts):
+        if joined.startswith(b" "):
+            # A space that was spelt as a byte stays.
+            first = next(i for i in ids[start:] if model["bytes"][i].as_py())
+            joined = joined if first == model["byte_ids"][ord(" ")] else joined[1:]
+        texts.append(joined.decode("utf-8", "each_byte"))
+    return texts
 
 
 def share_model(spark: SparkSession, path: str) -> Broadcast:
@@ -212,8 +250,10 @@ def decode_texts(encoded: DataFrame, model: str, id_col: str = "doc_id", ids_col
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = pa.array((decode_pieces(shared.value, ids.as_py() or []) for ids in batch.column("ids")), pa.string())
-            yield pa.RecordBatch.from_arrays([*batch.columns, texts], ["id", "ids", "text"])
+            ids = batch.column("ids")
+            starts = np.cumsum([0, *pc.fill_null(pc.list_value_length(ids), 0).to_pylist()])
+            texts = decode_pieces(shared.value, ids.flatten().to_numpy(), starts)
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], ["id", "ids", "text"])
 
     rows = encoded.select(F.col(id_col).alias("id"), F.col(ids_col).alias("ids"))
     schema = T.StructType([*rows.schema.fields, T.StructField("text", T.StringType())])

@@ -49,6 +49,14 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return words, np.searchsorted(rows, np.arange(len(texts) + 1))
 
 
+def join_tokens(tokens: pa.Array, ids: np.ndarray, starts: np.ndarray) -> list[bytes]:
+    """The joined bytes of each run of token ids; run ``i`` goes from ``starts[i]`` to ``starts[i + 1]``."""
+    spelt = tokens.take(pa.array(ids))
+    whole = spelt.buffers()[2].to_pybytes() if len(ids) else b""
+    ends = np.frombuffer(spelt.buffers()[1], np.int64)[starts].tolist() if len(ids) else [0] * len(starts)
+    return [whole[a:b] for a, b in zip(ends, ends[1:])]
+
+
 def mix64(x: np.ndarray) -> np.ndarray:
     """Spread 64-bit integers evenly (the finaliser of SplitMix64)."""
     x = x.astype(np.uint64, copy=True)
