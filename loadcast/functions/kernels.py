@@ -262,25 +262,31 @@ def mixture_pdf(w: np.ndarray, locs: np.ndarray, sds: np.ndarray, x: np.ndarray)
 def mixture_quantiles(params: np.ndarray, levels: np.ndarray) -> np.ndarray:
     """Root of F(x) = p, bracketed by the smallest and largest component quantile.
 
-    Newton steps, replaced by the middle of the bracket where they leave it and in every third
-    round, until all roots are found to about 1e-10.
+    Newton steps, replaced by the middle of the bracket where they leave it or are not at most
+    half as long as the step before.  Each root leaves the search once it is found to about 1e-10.
     """
     w, locs, sds = mixture_parts(params)
     levels = np.asarray(levels, dtype=float)
     comp = locs[:, None, :] + sds[:, None, :] * norm_ppf(levels)[None, :, None]
-    lo, hi = comp.min(-1), comp.max(-1)
-    x = 0.5 * (lo + hi)
-    for i in range(300):
-        f = mixture_cdf(w, locs, sds, x) - levels
+    roots = 0.5 * (comp.min(-1) + comp.max(-1))
+    at = np.arange(roots.size)
+    x, lo, hi, p = roots.ravel(), comp.min(-1).ravel(), comp.max(-1).ravel(), np.tile(levels, len(roots))
+    parts = [np.repeat(a, len(levels), axis=0) for a in (w, locs, sds)]
+    step = hi - lo
+    for _ in range(300):
+        f = mixture_cdf(*parts, x[:, None])[:, 0] - p
         lo, hi = np.where(f < 0, x, lo), np.where(f < 0, hi, x)
         with np.errstate(divide="ignore", invalid="ignore", over="ignore"):
-            new = x - f / mixture_pdf(w, locs, sds, x)
-        new = np.where((new > lo) & (new < hi) & (i % 3 < 2), new, 0.5 * (lo + hi))
-        near = 1e-10 * np.abs(new)
-        found = (hi - lo <= near) | ((np.abs(new - x) <= near) & (i % 3 < 2))
-        x = new
-        if found.all():
+            new = x - f / mixture_pdf(*parts, x[:, None])[:, 0]
+            newton = (new >= lo) & (new <= hi) & (np.abs(new - x) <= 0.5 * step)
+        new = np.where(newton, new, 0.5 * (lo + hi))
+        step, near = np.abs(new - x), 1e-10 * np.abs(new)
+        roots.flat[at] = new
+        left = ~((newton & (step <= near)) | (hi - lo <= near))
+        if not left.any():
             break
+        at, x, lo, hi, p, step = (a[left] for a in (at, new, lo, hi, p, step))
+        parts = [a[left] for a in parts]
     order = np.argsort(levels)
-    x[:, order] = np.maximum.accumulate(x[:, order], axis=1)
-    return x
+    roots[:, order] = np.maximum.accumulate(roots[:, order], axis=1)
+    return roots
