@@ -46,6 +46,7 @@ FORECAST_KEY = ("model", KEY, "origin_ts", "step")
 FAMILIES = ("normal", "mixture", "quantile_grid", "bernstein_flow")
 DX = 0.01
 EPS = 2.0**-23
+CELL_RANGES = 32  # value ranges of a calendar cell that are ordered on their own
 DEFAULT_LEVELS = tuple(round(k / 100, 2) for k in range(1, 100))
 
 
@@ -536,6 +537,26 @@ def ensemble_crps(members: Column, y: Column) -> Column:
     return F.when(n > 0, mad / n - spread / (n * n))
 
 
+def count_members(rows: DataFrame, members: DataFrame, cell: Sequence[str]) -> DataFrame:
+    """Add ``_le``, the members of the row's cell up to ``_x``, and ``_n``, all of them.
+
+    ``rows`` are members (``_kind`` 0) and others (``_kind`` 1), which count no member; rows of cells
+    without members go.  A cell is cut into value ranges of about equal size.  Rows are ordered within
+    a range only, and the members of the ranges before it are added, so no task holds a whole cell.
+    """
+    levels = F.array(*[F.lit(i / CELL_RANGES) for i in range(1, CELL_RANGES)])
+    cuts = members.groupBy(*cell).agg(F.percentile_approx("value", levels, 1000).alias("_cuts"))
+    # One row per calendar cell, and one per range of it: bounded by the calendar, so both are broadcast.
+    dealt = rows.join(F.broadcast(cuts), list(cell)).withColumn("_range", F.size(F.filter("_cuts", lambda c: c < F.col("_x")))).drop("_cuts")
+    sizes = dealt.groupBy(*cell, "_range").agg(F.sum(1 - F.col("_kind")).alias("_own"))
+    whole = Window.partitionBy(*cell)
+    before = F.sum("_own").over(whole.orderBy("_range").rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col("_own")
+    sizes = sizes.select(*cell, "_range", before.alias("_before"), F.sum("_own").over(whole).alias("_n"))
+    running = Window.partitionBy(*cell, "_range").orderBy("_x", "_kind").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    counted = dealt.withColumn("_le", F.sum(1 - F.col("_kind")).over(running)).join(F.broadcast(sizes), [*cell, "_range"])
+    return counted.withColumn("_le", F.col("_le") + F.col("_before")).drop("_before", "_range")
+
+
 def ensemble_scores(
     members: DataFrame,
     obs: DataFrame,
@@ -546,9 +567,9 @@ def ensemble_scores(
     """Empirical CDF and log density of each observation's cell ensemble, from ranks.
 
     Members and three probes per observation (``y - dx``, ``y``, ``y + dx``) are ordered
-    together within a cell, members before probes on ties, and a running member count gives
-    ``F(x) = share of members ≤ x`` for each probe.  Work per cell is a sort of its members
-    and probes, instead of a members-by-observations product.
+    together, members before probes on ties, and a running member count gives
+    ``F(x) = share of members ≤ x`` for each probe.  ``members`` and ``obs`` are read more than
+    once and should be stored.
     """
     m = members.select(*cell, F.col("value").alias("_x"), F.lit(0).alias("_kind"),
                        F.lit(None).cast("long").alias(KEY), F.lit(None).cast("timestamp_ntz").alias(TS),
@@ -558,15 +579,8 @@ def ensemble_scores(
         F.explode(F.array(F.lit(-1), F.lit(0), F.lit(1))).alias("_probe"),
     ).select(*cell, (F.col("y") + F.col("_probe") * F.lit(dx)).alias("_x"), F.lit(1).alias("_kind"), KEY, TS, "y",
              "_probe")
-    both = m.unionByName(probes)
-    in_cell = Window.partitionBy(*cell)
-    running = in_cell.orderBy("_x", "_kind").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = both.withColumn("_le", F.sum(1 - F.col("_kind")).over(running)).withColumn(
-        "_n", F.sum(1 - F.col("_kind")).over(in_cell)
-    )
+    ranked = count_members(m.unionByName(probes), members, cell)
     share = F.col("_le") / F.col("_n")
-    # Probes of one observation share its cell, so grouping by the cell keys too reuses the
-    # window's partitioning and needs no further exchange.
     per = ranked.where((F.col("_kind") == 1) & (F.col("_n") > 0)).groupBy(*cell, KEY, TS).agg(
         F.first("y").alias("y"),
         F.max(F.when(F.col("_probe") == -1, share)).alias("_lo"),
@@ -589,10 +603,7 @@ def ensemble_quantile_table(
     The member at rank ``max(1, ceil(p·n))`` is the smallest value whose share is at least p.
     The result has one row per calendar cell, whatever the number of meters.
     """
-    in_cell = Window.partitionBy(*cell)
-    ranked = members.withColumn("_rank", F.row_number().over(in_cell.orderBy("value"))).withColumn(
-        "_n", F.count(F.lit(1)).over(in_cell)
-    )
+    ranked = count_members(members.withColumns({"_x": F.col("value"), "_kind": F.lit(0)}), members, cell).withColumnRenamed("_le", "_rank")
     # Wanted ranks grow with the level, so the levels a member answers form one run: those
     # with (k - 1 + ε)/n < p ≤ (k + ε)/n for its rank k (all p ≤ (k + ε)/n when k = 1).
     order = sorted(range(len(levels)), key=lambda i: levels[i])

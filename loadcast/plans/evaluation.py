@@ -189,18 +189,17 @@ def score_by_meter(spark: SparkSession, d: str) -> DataFrame:
 def ensemble_rows(members: DataFrame, obs_keys: DataFrame, levels: Sequence[float] = D.DEFAULT_LEVELS) -> DataFrame:
     """Baseline rows shaped like scored model rows: y, cdf, log_pdf and quantiles from the cell ensemble.
 
-    ``obs_keys`` holds ``(meter_id, ts, origin_ts, y)``; only observations whose cell has
-    members are kept.
+    ``obs_keys`` holds ``(meter_id, ts, origin_ts, step, y)``; only those whose cell has members are
+    kept.  Several forecasts of one half hour each get a row; the half hour is scored once.
     """
-    cells = climatology.with_cell(obs_keys)
-    ens = D.ensemble_scores(members, cells)
+    ens = D.ensemble_scores(members, climatology.with_cell(obs_keys.select(KEY, TS, "y").dropDuplicates([KEY, TS])))
     qt = D.ensemble_quantile_table(members, levels)
     # One quantile row per calendar cell (at most 366 × 48), whatever the number of meters.
-    out = ens.join(cells.select(KEY, TS, "origin_ts", "day_of_year", "slot"), [KEY, TS]).join(
+    out = climatology.with_cell(ens.join(obs_keys.select(KEY, TS, "origin_ts", "step"), [KEY, TS])).join(
         F.broadcast(qt), ["day_of_year", "slot"]
     )
     return out.select(
-        F.lit("baseline").alias("model"), KEY, "origin_ts", F.lit(None).cast("int").alias("step"), TS, "y",
+        F.lit("baseline").alias("model"), KEY, "origin_ts", "step", TS, "y",
         "cdf", "log_pdf", F.lit(None).cast("double").alias("crps"), "quantiles",
     )
 
@@ -210,17 +209,17 @@ def evaluate_ensemble(spark: SparkSession, d: str) -> DataFrame:
     sp = jobs.month_split(spark, d)
     train = sp.where(F.col("split") == "train")
     peak = climatology.peak(train)
-    members = climatology.fit_climatology(train, scale=peak)
+    members = jobs.stored(spark, climatology.fit_climatology(train, scale=peak), "members")
     test = sp.where(F.col("split") == "test")
-    obs = climatology.with_cell(D.observations(test, peak))
+    obs = jobs.stored(spark, climatology.with_cell(D.observations(test, peak)), "observations")
     return D.ensemble_scores(members, obs).select(KEY, TS, "y", "cdf", "log_pdf")
 
 
 def scoreboard(scored: DataFrame, members: DataFrame, scale: float | Column = 1.0,
                levels: Sequence[float] = D.DEFAULT_LEVELS) -> DataFrame:
-    """Models and the climatology baseline over the same scored ``(meter_id, ts)``."""
+    """Models and the climatology baseline over the same scored forecast steps."""
     sc = 1.0 if isinstance(scale, Column) else scale
-    keys = scored.select(KEY, TS, "origin_ts", "y").dropDuplicates([KEY, TS])
+    keys = scored.select(KEY, TS, "origin_ts", "step", "y").dropDuplicates([KEY, "origin_ts", "step", TS])
     base = ensemble_rows(members, keys, levels)
     models = scored.select("model", KEY, "origin_ts", "step", TS, "y", "cdf", "log_pdf", "crps", "quantiles")
     both = models.unionByName(base.select(*models.columns))
