@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import zstandard
 
 
 def distinct_sorted(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -14,10 +15,11 @@ def distinct_sorted(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def pack_counts(counts: np.ndarray) -> bytes:
     """Counts as a byte each; those of 255 and more follow in full."""
-    return np.minimum(counts, 255).astype(np.uint8).tobytes() + counts[counts >= 255].astype(np.int64).tobytes()
+    return zstandard.compress(np.minimum(counts, 255).astype(np.uint8).tobytes() + counts[counts >= 255].astype(np.int64).tobytes(), 1)
 
 
 def unpack_counts(packed: bytes, n: int) -> np.ndarray:
+    packed = zstandard.decompress(packed)
     counts = np.frombuffer(packed, np.uint8, n).astype(np.int64)
     counts[counts == 255] = np.frombuffer(packed, np.int64, offset=n) if len(packed) > n else []
     return counts
@@ -25,9 +27,9 @@ def unpack_counts(packed: bytes, n: int) -> np.ndarray:
 
 def pack_keys(keys: np.ndarray) -> bytes:
     """Ascending keys as their steps, first all lowest bytes, then the next ones: the high ones are zero and compress away."""
-    return np.diff(keys, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T.tobytes()
+    return zstandard.compress(np.diff(keys, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
 
 
 def unpack_keys(packed: bytes) -> np.ndarray:
-    steps = np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(8, -1).T)
+    steps = np.ascontiguousarray(np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(8, -1).T)
     return np.cumsum(steps.view(np.uint64).ravel(), dtype=np.uint64)
