@@ -24,7 +24,7 @@ from loadcast.llm.packing import distinct_sorted, pack_counts, unpack_counts
 from loadcast.llm.text import text_slices
 from loadcast.session import scratch_dir
 
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 4 << 20
 # Odd factors whose products spread over the high bits.
 FACTORS = (0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93)
 
@@ -145,7 +145,13 @@ def count_phrases(blocks: DataFrame, size: int, bits: int, width: int, range_bit
 BLOCK = "block long, line array<int>, heads array<long>"
 
 
-def _block_row(block: pa.Table, line: np.ndarray, heads: np.ndarray) -> pa.Table:
+def _block_row(block: pa.Table, line: np.ndarray, heads: np.ndarray, size: int) -> pa.Table:
+    """A block's places that lie in frequent phrases of ``size`` words, with one empty place after each stretch of them."""
+    inside = heads > 0
+    for i in range(1, size):
+        inside[i:] |= heads[:-i] > 0
+    kept = inside | np.append(False, inside[:-1])[: len(inside)]
+    line, heads = np.where(inside, line, 0)[kept], heads[kept]
     return pa.table({"block": block["block"], "line": pa.array([line.astype(np.int32)], pa.list_(pa.int32())), "heads": pa.array([heads], pa.list_(pa.int64()))})
 
 
@@ -155,7 +161,7 @@ def number_words(block: pa.Table, answer: pa.Table) -> pa.Table:
     numbers = np.zeros(int(line.max(initial=0)) + 1, np.int64)
     if len(answer):
         numbers[answer["at"][0].values.to_numpy() + 1] = answer["id"][0].values.to_numpy()
-    return _block_row(block, numbers[line], numbers[line])
+    return _block_row(block, numbers[line], numbers[line], 1)
 
 
 def number_phrases(size: int, bits: int, width: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
@@ -170,7 +176,7 @@ def number_phrases(size: int, bits: int, width: int) -> Callable[[pa.Table, pa.T
             order, keys = np.argsort(known), permute(keys, width).astype(np.int64)
             place = order[np.minimum(np.searchsorted(known, keys, sorter=order), len(known) - 1)]
             new[at] = np.where(known[place] == keys, ids[place], 0)
-        return _block_row(block, line, new)
+        return _block_row(block, line, new, size)
 
     return run
 
