@@ -6,9 +6,10 @@ of the words just before it, so a text is scored in one pass from left to right:
 arc if there is one, else fall back at the failure arc's weight and try again, and add up the
 log-probabilities.
 
-Training counts are spread over the cluster by hash and never gathered.  Texts are dealt into
-blocks; each block asks for the counts of its own distinct n-grams, gets them back in the order
-it asked, and builds the part of the automaton that its texts can reach.
+Training counts are spread over the cluster by hash and never gathered.  Neighbouring texts of a
+partition form a block of bounded size, which travels compressed as one row; each block asks for
+the counts of its own distinct n-grams, gets them back in the order it asked, and builds the part
+of the automaton that its texts can reach.
 """
 
 from __future__ import annotations
@@ -19,6 +20,8 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -76,6 +79,25 @@ def ask_counts(block: int, runs: np.ndarray, starts: np.ndarray, training: np.nd
     ], ["bucket", "block", "keys", "counts"])
 
 
+def pack_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Texts with their other columns as compressed blocks of about ``BLOCK_BYTES``, a row each.
+
+    A block's number comes from its content and its place, so that a rerun of the task gives it the same one.
+    """
+    place = TaskContext.get().partitionId() << 32
+    for nth, part in enumerate(text_slices(batches, "text", BLOCK_BYTES)):
+        sink = pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, part.schema, options=pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 3))) as stream:
+            stream.write_batch(part)
+        packed = sink.getvalue().to_pybytes()
+        yield pa.RecordBatch.from_arrays([pa.array([xxhash.xxh64_intdigest(packed, place + nth) >> 1]), pa.array([packed])], ["block", "rows"])
+
+
+def unpack_block(block: pa.Table) -> pa.Table:
+    """The rows that :func:`pack_blocks` put into a block, in one chunk."""
+    return pa.concat_tables([pa.ipc.open_stream(rows).read_all() for rows in block["rows"].to_pylist()]).combine_chunks()
+
+
 ASKED = "bucket long, block long, keys binary, counts binary"
 
 
@@ -218,7 +240,7 @@ def score_texts(
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(held_out, F.lit(False)).alias("held_out"), text.alias("text"))
     size = rows.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0
-    blocks = buckets = int(size // BLOCK_BYTES) + 1
+    buckets = int(size // BLOCK_BYTES) + 1
     # Wide enough that about one run in ten thousand shares its key with another one of the corpus.
     width = min(64, max(40, (order * int(size)).bit_length() + 11))
 
@@ -230,15 +252,14 @@ def score_texts(
     words = words.groupBy("bucket").applyInArrow(summarise_words, "tokens long, distinct long, once long")
     tokens, distinct, once = (n or 0 for n in words.agg(F.sum("tokens"), F.sum("distinct"), F.sum("once")).first())
 
-    def texts_of(block: pa.Table) -> pa.Array:
-        return pa.concat_arrays([pa.array([], pa.large_string()), *(c.cast(pa.large_string()) for c in block["text"].chunks)])
-
     def ask(block: pa.Table) -> pa.Table:
-        training = ~block["held_out"].to_numpy()
-        return pa.Table.from_batches([ask_counts(block["block"][0].as_py(), *find_ngrams(texts_of(block), order, width), training, buckets, width)])
+        texts = unpack_block(block)
+        runs, starts = find_ngrams(pa.concat_arrays(texts["text"].chunks), order, width)
+        return pa.Table.from_batches([ask_counts(block["block"][0].as_py(), runs, starts, ~texts["held_out"].to_numpy(), buckets, width)])
 
     def score(block: pa.Table, answers: pa.Table) -> pa.Table:
-        runs, starts = find_ngrams(texts_of(block), order, width)
+        texts = unpack_block(block)
+        runs, starts = find_ngrams(pa.concat_arrays(texts["text"].chunks), order, width)
         answers = answers.sort_by("bucket")
         known = np.concatenate([unpack_counts(c, n) for c, n in zip(answers["counts"].to_pylist(), answers["size"].to_pylist())])
         counts = np.where(runs == NONE, 0, known[np.unique(runs, return_inverse=True)[1].reshape(runs.shape)])
@@ -246,9 +267,9 @@ def score_texts(
         base = np.log10((counts[0] + 0.5) / (tokens + 0.5 * (distinct + 1)))
         columns = ((counts[0] > 0).astype(np.int64), base, traverse(automaton, word, starts, order))
         total = [np.diff(starts), *(np.add.reduceat(c, starts[:-1]) for c in columns)]
-        return pa.Table.from_arrays([block["id"], block["held_out"], *map(pa.array, total)], ["id", "held_out", "n_tokens", "n_known", "base_score", "score"])
+        return pa.Table.from_arrays([texts["id"], texts["held_out"], *map(pa.array, total)], ["id", "held_out", "n_tokens", "n_known", "base_score", "score"])
 
-    dealt = rows.withColumn("block", F.pmod(F.xxhash64("id", "text"), F.lit(blocks))).groupBy("block")
+    dealt = rows.mapInArrow(pack_blocks, "block long, rows binary").groupBy("block")
     answers = dealt.applyInArrow(ask, ASKED).groupBy("bucket").applyInArrow(answer_counts, "block long, bucket long, size long, counts binary")
     schema = T.StructType([rows.schema["id"], *T._parse_datatype_string("held_out boolean, n_tokens long, n_known long, base_score double, score double")])
     scored = dealt.cogroup(answers.groupBy("block")).applyInArrow(score, schema)
