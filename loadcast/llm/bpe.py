@@ -29,6 +29,7 @@ from loadcast.llm.text import text_slices
 # The split of a text into pieces that the merges never cross, as byte-level vocabularies define it.
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 CACHED_UNITS = 400_000
+CACHED_CHARS = 100  # longer units hardly ever repeat, and many of them would fill the memory
 NEVER = np.iinfo(np.int32).max
 
 
@@ -187,7 +188,11 @@ class Encoder:
             chunks = ([p[i : i + 4096] for i in range(0, len(p), 4096)] for p in map(str.encode, PIECES.findall(unit)))
             self.cache[unit] = np.concatenate([ids for piece in chunks for ids in self.stream(piece)]).astype(np.int32).tobytes()
         get = self.cache.__getitem__
-        return [np.frombuffer(b"".join(map(get, units)), np.int32) for units in split]
+        found = [np.frombuffer(b"".join(map(get, units)), np.int32) for units in split]
+        for unit in new:
+            if len(unit) > CACHED_CHARS:
+                del self.cache[unit]
+        return found
 
 
 def decode_stream(tokens: list[bytes], ids: np.ndarray, chunk: int = 65_536) -> Iterator[str]:

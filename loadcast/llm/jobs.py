@@ -61,9 +61,9 @@ def token_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """How many words does a weighted mix of the sources take from each document?"""
+    """How many words does a weighted mix of the sources take from each document, and where in the mix does it come first?"""
     taken = mixing.words_taken(mixing.mix_sources(read_table(spark, tables_dir, "documents")))
-    return taken.select(F.col("id").alias("doc_id"), "source", "size", "source_size", "target", "taken")
+    return taken.select(F.col("id").alias("doc_id"), "source", "size", "source_size", "target", "taken", F.array_min("slots").alias("first_slot"))
 
 
 def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:

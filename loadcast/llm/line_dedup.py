@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadcast.llm.text import WHITE_SPACE
+from loadcast.llm.text import WHITE_SPACE, free_name
 from loadcast.operators.joins import broadcast_if_small
 from loadcast.session import ensure_checkpoint_dir
 
@@ -46,27 +46,30 @@ def spread_lines(lines: DataFrame, min_sites: int) -> DataFrame:
 
 def drop_spread_lines(
     docs: DataFrame, min_sites: int = 3, id_col: str = "doc_id", text_col: str = "text", site_col: str = "source",
+    count_cols: tuple[str, str] = ("n_lines", "n_dropped"),
 ) -> DataFrame:
     """``docs`` without the lines that stand on ``min_sites`` sites or more, plus counts.
 
     The document with the smallest id that shows such a line keeps it, so no text is lost
-    altogether.  All columns stay, and ``n_lines`` and ``n_dropped`` are added.  Blank lines are
+    altogether.  All columns stay, and the numbers of lines and of dropped lines are added as
+    ``count_cols``, in place of columns that have these names already.  Blank lines are
     never counted nor dropped, a null site is no site, and a null text stays null.  Repeated rows
     are treated alike.  Texts are read four times and shuffled once at most.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     lines = site_lines(docs, id_col, text_col, site_col)
     spread = broadcast_if_small(spread_lines(lines, min_sites))
+    doc, found, (n_lines, n_dropped) = free_name(docs, "_id"), free_name(docs, "_spread"), count_cols
     dropped = (
         lines.join(spread, "line").where(~F.col("id").eqNullSafe(F.col("first")))
-        .groupBy(F.col("id").alias("_id")).agg(F.collect_set("line").alias("_spread"))
+        .groupBy(F.col("id").alias(doc)).agg(F.collect_set("line").alias(found))
     )
     parts = F.split(text_col, "\n")
-    kept = F.filter(parts, lambda line: ~F.array_contains("_spread", line_hash(line)) | (F.btrim(line, F.lit(WHITE_SPACE)) == ""))
+    kept = F.filter(parts, lambda line: ~F.array_contains(found, line_hash(line)) | (F.btrim(line, F.lit(WHITE_SPACE)) == ""))
     return (
-        docs.join(dropped, F.col(id_col).eqNullSafe(F.col("_id")), "left")
-        .withColumn("n_lines", F.coalesce(F.size(parts), F.lit(0)))
-        .withColumn(text_col, F.when(F.col("_spread").isNull(), F.col(text_col)).otherwise(F.array_join(kept, "\n")))
-        .withColumn("n_dropped", F.col("n_lines") - F.coalesce(F.size(F.split(text_col, "\n")), F.lit(0)))
-        .drop("_id", "_spread")
+        docs.join(dropped, F.col(id_col).eqNullSafe(F.col(doc)), "left")
+        .withColumn(n_lines, F.coalesce(F.size(parts), F.lit(0)))
+        .withColumn(text_col, F.when(F.col(found).isNull(), F.col(text_col)).otherwise(F.array_join(kept, "\n")))
+        .withColumn(n_dropped, F.col(n_lines) - F.coalesce(F.size(F.split(text_col, "\n")), F.lit(0)))
+        .drop(doc, found)
     )

@@ -131,8 +131,12 @@ def mix_sources(
 
 
 def words_taken(mixture: Mixture) -> DataFrame:
-    """The mixture's documents with ``taken``: the words that the mix takes of each, repeats counted."""
-    taken = mixture.pieces.groupBy("row").agg(F.sum("words").alias("taken"))
+    """The mixture's documents with ``taken``: the words that the mix takes of each, repeats counted.
+
+    ``slots`` are the places in the mix where readings of the document start, in order; null if it is not taken.
+    """
+    begun = F.array_sort(F.collect_list(F.when(F.col("first") == 0, F.col("slot"))))
+    taken = mixture.pieces.groupBy("row").agg(F.sum("words").alias("taken"), begun.alias("slots"))
     return mixture.documents.join(taken, "row", "left").withColumn("taken", F.coalesce("taken", F.lit(0)).cast("long"))
 
 

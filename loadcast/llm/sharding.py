@@ -16,6 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loadcast.llm.lookup import look_up
 from loadcast.llm.running import hash_range, running_start
 from loadcast.operators.joins import broadcast_if_small
 from loadcast.session import ensure_checkpoint_dir
@@ -51,14 +52,14 @@ def combine_partitions(totals: np.ndarray) -> np.ndarray:
 
 
 def place_groups(groups: DataFrame, shards: int, batch_groups: int = 20_000, batch_partitions: int = 500) -> DataFrame:
-    """Shard of each group: ``groups`` (``group``, ``bytes``, one row each, stored) with ``shard``."""
+    """Shard of each group: ``groups`` (``group``, ``bytes``, ``n_rows``, one row each, stored) with ``shard``."""
     key = groups.schema["group"].dataType.simpleString()
     batches = max(1, -(-groups.count() // batch_groups))
 
     def first(batch: pd.DataFrame) -> pd.DataFrame:
         totals = np.zeros((len(batch), shards), np.int64)
         totals[:, 0] = batch["bytes"]
-        return batch.assign(part=combine_partitions(totals)[:, 0])[["group", "bytes", "node", "part"]]
+        return batch.assign(part=combine_partitions(totals)[:, 0])[["group", "bytes", "n_rows", "node", "part"]]
 
     def further(batch: pd.DataFrame) -> pd.DataFrame:
         totals = batch.pivot(index="node", columns="part", values="bytes").reindex(columns=range(shards)).fillna(0)
@@ -66,14 +67,14 @@ def place_groups(groups: DataFrame, shards: int, batch_groups: int = 20_000, bat
         return pd.DataFrame({"node": np.repeat(totals.index, shards), "part": np.tile(np.arange(shards), len(totals)), "went": went.ravel()})
 
     batch = F.pmod(F.xxhash64("group"), F.lit(batches)).alias("node")
-    placed = groups.select("group", "bytes", batch).groupBy("node").applyInPandas(first, f"group {key}, bytes long, node long, part long").checkpoint()
+    placed = groups.select("group", "bytes", "n_rows", batch).groupBy("node").applyInPandas(first, f"group {key}, bytes long, n_rows long, node long, part long").checkpoint()
     while batches > 1:
         totals = placed.groupBy("node", "part").agg(F.sum("bytes").alias("bytes"))
         went = totals.groupBy(F.floor(F.col("node") / batch_partitions)).applyInPandas(further, "node long, part long, went long")
         went = broadcast_if_small(went)
-        placed = placed.join(went, ["node", "part"]).select("group", "bytes", F.floor(F.col("node") / batch_partitions).alias("node"), F.col("went").alias("part")).checkpoint()
+        placed = placed.join(went, ["node", "part"]).select("group", "bytes", "n_rows", F.floor(F.col("node") / batch_partitions).alias("node"), F.col("went").alias("part")).checkpoint()
         batches = -(-batches // batch_partitions)
-    return placed.select("group", F.col("part").cast("int").alias("shard"))
+    return placed.select("group", "n_rows", F.col("part").cast("int").alias("shard"))
 
 
 def shard_documents(docs: DataFrame, shards: int = 40, overhead: int = 16, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -90,8 +91,8 @@ def shard_documents(docs: DataFrame, shards: int = 40, overhead: int = 16, id_co
         F.col(id_col).alias("id"), (F.octet_length(text) + overhead).cast("long").alias("size"), F.crc32(text).alias("text_crc32"),
         F.unhex(F.sha2(text, 256)).alias("group"),
     ).checkpoint()
-    groups = rows.groupBy("group").agg(F.sum("size").alias("bytes")).checkpoint()
-    placed = rows.join(broadcast_if_small(place_groups(groups, shards)), "group").drop("group").checkpoint()
+    groups = rows.groupBy("group").agg(F.sum("size").alias("bytes"), F.count("*").alias("n_rows")).checkpoint()
+    placed = look_up(rows, place_groups(groups, shards), "group").drop("group").checkpoint()
     order = [F.xxhash64("id", "text_crc32"), F.col("id"), F.col("text_crc32")]
     numbered = running_start(placed, "shard", F.lit(1), hash_range("id", "text_crc32"), order)
     return numbered.select(F.col("id").alias(id_col), "size", "text_crc32", "shard", F.col("start").cast("long").alias("slot"))

@@ -7,7 +7,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Words are runs of characters other than the six ASCII white-space characters.
@@ -22,6 +22,14 @@ def word_count(text: Column | str) -> Column:
     return F.when(trimmed == "", 0).otherwise(F.size(F.split(spaced, " +"))).cast("long")
 
 
+def free_name(rows: DataFrame, stem: str) -> str:
+    """``stem``, with underscores added until no column of ``rows`` has that name."""
+    taken = {c.lower() for c in rows.columns}
+    while stem.lower() in taken:
+        stem += "_"
+    return stem
+
+
 def text_slices(batches: Iterable[pa.RecordBatch], column: str, max_bytes: int = 8 << 20) -> Iterator[pa.RecordBatch]:
     """Cut record batches into runs of rows whose texts hold about ``max_bytes`` at most.
 
