@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadcast.llm import bpe, jobs, line_dedup, mixing, near_copies, quality
+from loadcast.llm.text import free_name
 from loadcast.session import scratch_dir
 from loadcast.sources.tables import read_table
 
@@ -21,48 +22,63 @@ def row_name() -> Column:
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that pass the quality rules.  Rows of one id share a verdict: one good text keeps them."""
+    """Documents that pass the quality rules.  Rows of one id share a verdict: one good text keeps them.
+
+    Null and empty texts fail.  Rows without an id count as one id.
+    """
+    passed = free_name(docs, "_kept")
     verdicts = quality.judge_texts(docs, quality.fit_line_model(docs, read_table(spark, tables_dir, "labels")))
-    kept = verdicts.where("kept").select(F.col("doc_id").alias("_kept"))
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("_kept")), "left_semi")
+    kept = verdicts.where("kept").select(F.col("doc_id").alias(passed))
+    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col(passed)), "left_semi")
 
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents without the lines that stand on many sites; the first document with a line keeps it."""
-    cleaned = line_dedup.drop_spread_lines(docs)
+    """Documents without the lines that stand on many sites; the first document with a line keeps it.
+
+    Null and empty texts stay as they are, and repeated rows are treated alike.
+    """
+    cleaned = line_dedup.drop_spread_lines(docs, count_cols=(free_name(docs, "_lines"), free_name(docs, "_dropped")))
     return cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each group of near copies, the one with the smallest id."""
-    name = row_name()
+    """One document of each group of near copies, the one with the smallest id.
+
+    All texts without a word are copies of each other.  Of repeated rows one stays.
+    """
+    name, chosen = row_name(), free_name(docs, "_first")
     groups = near_copies.group_near_copies(docs.select(name.alias("name"), "text"), id_col="name")
-    first = groups.where(F.col("name") == F.col("component_id")).select(F.col("name").alias("_first"))
-    kept = docs.join(first, name == F.col("_first"), "left_semi")
+    first = groups.where(F.col("name") == F.col("component_id")).select(F.col("name").alias(chosen))
+    kept = docs.join(first, name == F.col(chosen), "left_semi")
     # Only repeated rows need the further shuffle of texts.
-    single = first.groupBy("_first").count().where("count > 1").isEmpty()
+    single = first.groupBy(chosen).count().where("count > 1").isEmpty()
     return kept if single else kept.dropDuplicates(["doc_id", "source", "text"])
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents as often as the weighted mix of their sources takes them, always whole.
+    """Documents as often as the weighted mix of their sources takes them, always whole, in the order of the mix.
 
     The document at which a source reaches its target is taken or left, whichever is nearer to it.
+    However far one reads into a stored part of the result, the sources have had their shares.
+    Texts without a word are never taken.
     """
     name = row_name()
-    taken = mixing.words_taken(mixing.mix_sources(docs.withColumn("_name", name), id_col="_name"))
+    doc, slots, n_rows, slot = (free_name(docs, stem) for stem in ("_id", "_slots", "_rows", "_slot"))
+    # Only what the mix needs, so that no other column can clash.
+    taken = mixing.words_taken(mixing.mix_sources(docs.select(name.alias("id"), "source", "text"), id_col="id")).where("taken > 0")
     times = F.round(F.sum("taken") / F.col("size")).cast("int")
-    wanted = taken.where("size > 0").groupBy(F.col("id").alias("_id"), "size").agg(times.alias("_times"), F.count("*").alias("_rows"))
-    wanted = wanted.where("_times > 0").select("_id", "_times", "_rows").checkpoint()
+    begun = F.slice(F.array_sort(F.flatten(F.collect_list("slots"))), F.lit(1), times)
+    wanted = taken.groupBy(F.col("id").alias(doc), "size").agg(begun.alias(slots), F.count("*").alias(n_rows)).drop("size")
+    wanted = wanted.where(F.size(slots) > 0).checkpoint()
     # Repeated rows are taken together, so one of them stands for all.
-    single = wanted.where("_rows > 1").isEmpty()
+    single = wanted.where(F.col(n_rows) > 1).isEmpty()
     rows = docs if single else docs.dropDuplicates(["doc_id", "source", "text"])
-    copies = rows.join(wanted, name == F.col("_id"))
-    return copies.withColumn("_nth", F.explode(F.sequence(F.lit(1), F.col("_times")))).select(docs.columns)
+    copies = rows.join(wanted, name == F.col(doc)).withColumn(slot, F.explode(slots))
+    return copies.repartitionByRange(slot).sortWithinPartitions(slot).select(docs.columns)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Token ids of every document: ``doc_id`` and ``ids``."""
+    """Token ids of every document: ``doc_id`` and ``ids``.  Null and empty texts have none; repeated rows are each encoded."""
     return bpe.encode_texts(docs, jobs.default_vocabulary())
 
 
