@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import collections
 
+import pytest
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from loadcast.llm import mixing
 
@@ -41,3 +44,34 @@ def test_the_mix_takes_documents_whole(spark, small):
     assert all(n <= (4 if text == rows[5][1] else 2) for text, n in times.items())
     targets = {r.source: r.target for r in mixing.mix_sources(docs).documents.select("source", "target").distinct().collect()}
     assert all(abs(words[s] - target) <= 79 / 2 + 1 for s, target in targets.items())
+
+
+COLUMNS = "doc_id long, text string, lang string, source string, n_chars int"
+CLASHING = ["_kept", "_id", "_first", "_slot", "_slots", "_rows", "_spread", "_lines", "_name", "id", "size", "row", "n_lines", "n_rows", "slot", "block", "fingerprint"]
+
+
+@pytest.mark.parametrize("number", range(5))
+def test_stages_bear_odd_rows_and_any_further_column(spark, small, number):
+    # Made-up texts, among them null, empty and repeated ones.
+    good = [" ".join(f"{word}{i}" for i in range(40)) + "." for word in ("sun", "sea", "sky")]
+    rows = [(1, good[0], "en", "a", 1), (None, good[1], None, None, None), (3, None, "en", "a", 0), (4, "", "en", "b", 0), (5, good[2], "en", "b", 1), (5, good[2], "en", "b", 1)]
+    docs = spark.createDataFrame(rows, COLUMNS).select("*", *(F.lit(i).alias(c) for i, c in enumerate(CLASHING)))
+    stage = corpus_pipeline.STAGES[number][1]
+    got = stage(spark, docs, small)
+    found = got.collect()
+    if number == 4:
+        assert [len(r.ids) > 0 for r in sorted(found, key=lambda r: r.doc_id or 0)] == [True, True, False, False, True, True]
+    else:
+        assert got.columns == docs.columns
+        assert all(r[c] == i for r in found for i, c in enumerate(CLASHING))
+        assert {good[0], good[1], good[2]} <= {r.text for r in found}
+        assert len(found) == {0: 4, 1: 6, 2: 4}.get(number, len(found))
+    assert stage(spark, docs.limit(0), small).count() == 0
+
+
+def test_the_mix_begins_like_it_ends(spark, small):
+    # Made-up texts of three sources, weighed 5, 2 and 1.
+    docs = spark.createDataFrame([(i, " ".join(f"w{i}" for _ in range(20 + i % 7)), f"s{i % 3}") for i in range(1500)], "doc_id long, text string, source string")
+    got = corpus_pipeline.mix_to_weights(spark, docs, small).toPandas()
+    start, whole = (part["source"].value_counts(normalize=True) for part in (got[: len(got) // 10], got))
+    assert (start - whole).abs().max() < 0.03
