@@ -10,12 +10,12 @@ HOT_SHARE = 0.001
 
 
 def look_up(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
-    """``rows`` with the columns of ``table``, which has one row per ``key`` and its number of rows, ``n_rows``.
+    """``rows`` with the columns of ``table``, which has one row per ``key``.  ``rows`` is read often and should be stored.
 
-    Both should be stored.  The few hot keys are broadcast, so their rows stay where they are; all
-    others meet by a shuffle, and the table never passes through the driver.  Keys must not be null.
+    The few hot keys are broadcast, so their rows stay where they are; all others meet by a
+    shuffle, and the table never passes through the driver.  Rows with a null key or one that the
+    table lacks are left out.
     """
-    total = table.agg(F.sum("n_rows")).first()[0] or 0
-    is_hot = F.col("n_rows") > HOT_SHARE * total
-    hot, others = F.broadcast(table.where(is_hot).drop("n_rows")), table.where(~is_hot).drop("n_rows")
-    return rows.join(hot, key).unionByName(rows.join(hot, key, "left_anti").join(others.hint("merge"), key))
+    often = rows.groupBy(key).count().where(F.col("count") > HOT_SHARE * rows.count()).select(key)
+    hot = F.broadcast(table.join(F.broadcast(often), key, "left_semi").checkpoint())
+    return rows.join(hot, key).unionByName(rows.join(hot, key, "left_anti").join(table.hint("merge"), key))

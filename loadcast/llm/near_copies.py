@@ -130,9 +130,9 @@ def group_near_copies(docs: DataFrame, shingle: int = 3, id_col: str = "doc_id",
     ensure_checkpoint_dir(docs.sparkSession)
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
     prints = rows.mapInArrow(_prints(shingle), T.StructType([rows.schema["id"], T.StructField("fingerprint", T.LongType())])).checkpoint()
-    distinct = prints.groupBy("fingerprint").agg(F.min("id").alias("id"), F.count("*").alias("n_rows")).checkpoint()
+    distinct = prints.groupBy("fingerprint").agg(F.min("id").alias("id")).checkpoint()
     groups = distinct.join(connected_components(link_fingerprints(distinct)), F.col("fingerprint") == F.col("node"), "left")
-    groups = groups.select("fingerprint", "id", "n_rows", F.coalesce("root", "fingerprint").alias("root")).checkpoint()
+    groups = groups.select("fingerprint", "id", F.coalesce("root", "fingerprint").alias("root")).checkpoint()
     names = groups.groupBy("root").agg(F.min("id").alias("component_id"))
-    named = groups.join(names.hint("merge"), "root").select("fingerprint", "component_id", "n_rows").checkpoint()
+    named = groups.join(names.hint("merge"), "root").select("fingerprint", "component_id").checkpoint()
     return look_up(prints, named, "fingerprint").select(F.col("id").alias(id_col), "fingerprint", "component_id")
