@@ -6,7 +6,8 @@ known width, and only phrases whose parts are frequent are counted at all.  Coun
 counting quotient filters: a reversible permutation spreads the packed integers evenly, their top
 bits (the quotient) become run lengths and the rest is kept in full, so nothing is lost and an
 entry takes a few bytes.  Blocks of text each make a filter, and sorted filters of the same range
-merge by adding.
+merge by adding.  Between steps a block is one row whose places are packed into bytes, since Spark
+reads many rows at a time and would need several times the room for arrays.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from loadcast.llm.packing import distinct_sorted, pack_counts, unpack_counts
+from loadcast.llm.packing import distinct_sorted, pack_counts, pack_numbers, unpack_counts, unpack_numbers
 from loadcast.llm.text import text_slices
 from loadcast.session import scratch_dir
 
@@ -79,9 +80,9 @@ def list_words(langs: pa.Array, texts: pa.Array, block: int) -> pa.RecordBatch:
     line = np.zeros(len(codes), np.int32)
     line[real] = places + 1
     one = lambda values: pa.array([0, len(values)], pa.int32())
-    columns = [pa.array(line[real | gap]), langs.dictionary.take(pa.array(keys // n)).cast(pa.string()),
+    columns = [langs.dictionary.take(pa.array(keys // n)).cast(pa.string()),
                words.dictionary.take(pa.array(keys % n)).cast(pa.string()), pa.array(found)]
-    return pa.RecordBatch.from_arrays([pa.array([block]), *(pa.ListArray.from_arrays(one(c), c) for c in columns)], ["block", "line", "langs", "words", "found"])
+    return pa.RecordBatch.from_arrays([pa.array([block]), pa.array([pack_numbers(line[real | gap])]), *(pa.ListArray.from_arrays(one(c), c) for c in columns)], ["block", "line", "langs", "words", "found"])
 
 
 def pack_phrases(line: np.ndarray, heads: np.ndarray, size: int, bits: int) -> tuple[np.ndarray, np.ndarray]:
@@ -96,7 +97,7 @@ def pack_phrases(line: np.ndarray, heads: np.ndarray, size: int, bits: int) -> t
 
 
 ASKED = "bucket long, block long, size long, runs binary, remainders binary, counts binary"
-MERGED = "block long, keys array<long>, ids array<long>, heads array<long>, lasts array<long>, found array<long>"
+MERGED = "block long, keys binary, numbers binary, ids array<long>, heads array<long>, lasts array<long>, found array<long>"
 
 
 def count_phrases(blocks: DataFrame, size: int, bits: int, width: int, range_bits: int, min_count: int, answer: bool) -> DataFrame:
@@ -109,7 +110,7 @@ def count_phrases(blocks: DataFrame, size: int, bits: int, width: int, range_bit
     def ask(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block, line, heads in zip(*(batch.column(c) for c in ("block", "line", "heads"))):
-                keys, counts = distinct_sorted(permute(pack_phrases(line.values.to_numpy(), heads.values.to_numpy(), size, bits)[1], width))
+                keys, counts = distinct_sorted(permute(pack_phrases(unpack_numbers(line.as_py()), unpack_numbers(heads.as_py()), size, bits)[1], width))
                 ranges = (keys >> np.uint64(left)).astype(np.int64)
                 used, starts = np.unique(ranges, return_index=True)
                 own = keys & np.uint64((1 << left) - 1)
@@ -131,18 +132,18 @@ def count_phrases(blocks: DataFrame, size: int, bits: int, width: int, range_bit
         keys |= np.uint64(bucket << left)
         packed = permute(keys, width, back=True)
         heads, lasts = (packed >> np.uint64(bits)).astype(np.int64), (packed & np.uint64((1 << bits) - 1)).astype(np.int64)
-        rows = [{"block": None, "keys": None, "ids": ids, "heads": heads, "lasts": lasts, "found": total}]
+        rows = [{"block": None, "keys": None, "numbers": None, "ids": ids, "heads": heads, "lasts": lasts, "found": total}]
         for block, (own, _) in zip(asked["block"].to_pylist() if answer else (), filters):
             mine = np.isin(keys, own | np.uint64(bucket << left), assume_unique=True)
             if mine.any():
-                rows.append({"block": block, "keys": keys[mine].astype(np.int64), "ids": ids[mine], "heads": None, "lasts": None, "found": None})
-        lists = pa.list_(pa.int64())
-        return pa.table({"block": pa.array([r["block"] for r in rows], pa.int64()), **{c: pa.array([r[c] for r in rows], lists) for c in ("keys", "ids", "heads", "lasts", "found")}})
+                rows.append({"block": block, "keys": pack_numbers(keys[mine]), "numbers": pack_numbers(ids[mine]), "ids": None, "heads": None, "lasts": None, "found": None})
+        types = {"block": pa.int64(), "keys": pa.binary(), "numbers": pa.binary(), **dict.fromkeys(("ids", "heads", "lasts", "found"), pa.list_(pa.int64()))}
+        return pa.table({c: pa.array([r[c] for r in rows], kind) for c, kind in types.items()})
 
     return blocks.mapInArrow(ask, ASKED).groupBy("bucket").applyInArrow(merge, MERGED)
 
 
-BLOCK = "block long, line array<int>, heads array<long>"
+BLOCK = "block long, line binary, heads binary"
 
 
 def _block_row(block: pa.Table, line: np.ndarray, heads: np.ndarray, size: int) -> pa.Table:
@@ -152,12 +153,12 @@ def _block_row(block: pa.Table, line: np.ndarray, heads: np.ndarray, size: int)
         inside[i:] |= heads[:-i] > 0
     kept = inside | np.append(False, inside[:-1])[: len(inside)]
     line, heads = np.where(inside, line, 0)[kept], heads[kept]
-    return pa.table({"block": block["block"], "line": pa.array([line.astype(np.int32)], pa.list_(pa.int32())), "heads": pa.array([heads], pa.list_(pa.int64()))})
+    return pa.table({"block": block["block"], "line": pa.array([pack_numbers(line)]), "heads": pa.array([pack_numbers(heads)])})
 
 
 def number_words(block: pa.Table, answer: pa.Table) -> pa.Table:
     """Put the numbers of frequent words in the places of a block's words."""
-    line = block["line"][0].values.to_numpy()
+    line = unpack_numbers(block["line"][0].as_py())
     numbers = np.zeros(int(line.max(initial=0)) + 1, np.int64)
     if len(answer):
         numbers[answer["at"][0].values.to_numpy() + 1] = answer["id"][0].values.to_numpy()
@@ -168,11 +169,11 @@ def number_phrases(size: int, bits: int, width: int) -> Callable[[pa.Table, pa.T
     """A function that puts the numbers of frequent phrases of ``size`` words where they start in a block."""
 
     def run(block: pa.Table, answers: pa.Table) -> pa.Table:
-        line, heads = (block[c][0].values.to_numpy() for c in ("line", "heads"))
+        line, heads = (unpack_numbers(block[c][0].as_py()) for c in ("line", "heads"))
         at, keys = pack_phrases(line, heads, size, bits)
         new = np.zeros(len(line), np.int64)
         if len(answers):
-            known, ids = (answers[c].combine_chunks().flatten().to_numpy() for c in ("keys", "ids"))
+            known, ids = (np.concatenate([unpack_numbers(x) for x in answers[c].to_pylist()]) for c in ("keys", "numbers"))
             order, keys = np.argsort(known), permute(keys, width).astype(np.int64)
             place = order[np.minimum(np.searchsorted(known, keys, sorter=order), len(known) - 1)]
             new[at] = np.where(known[place] == keys, ids[place], 0)
@@ -202,7 +203,7 @@ def frequent_phrases(docs: DataFrame, min_count: int = 30, max_words: int = 4, t
         for i, part in enumerate(text_slices(batches, "text", BLOCK_BYTES)):
             yield list_words(part.column("lang"), part.column("text"), first + i)
 
-    listed = "block long, line array<int>, langs array<string>, words array<string>, found array<long>"
+    listed = "block long, line binary, langs array<string>, words array<string>, found array<long>"
     # Stored, as a block's number must stay the same for all that follows.
     texts = _stored(docs.select(lang.alias("lang"), text.alias("text")).mapInArrow(read, listed), f"{folder}/texts")
     range_bits = int(texts.count()).bit_length()
@@ -238,7 +239,7 @@ def frequent_phrases(docs: DataFrame, min_count: int = 30, max_words: int = 4, t
         if not highest:
             break
 
-        answers = merged.where("block IS NOT NULL").select(F.col("block").alias("of"), "keys", "ids")
+        answers = merged.where("block IS NOT NULL").select(F.col("block").alias("of"), "keys", "numbers")
         blocks = blocks.groupBy("block").cogroup(answers.groupBy("of")).applyInArrow(number_phrases(size, bits, width), BLOCK)
     total = counts.groupBy("lang").agg(F.sum("a").alias("n"))
     phrases = [level.select("lang", "phrase", F.lit(i + 1).alias("size"), "a") for i, level in enumerate(levels)]

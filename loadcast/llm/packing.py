@@ -33,3 +33,12 @@ def pack_keys(keys: np.ndarray) -> bytes:
 def unpack_keys(packed: bytes) -> np.ndarray:
     steps = np.ascontiguousarray(np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(8, -1).T)
     return np.cumsum(steps.view(np.uint64).ravel(), dtype=np.uint64)
+
+
+def pack_numbers(numbers: np.ndarray) -> bytes:
+    """Whole numbers in any order, first all lowest bytes, then the next ones: the high ones are zero and compress away."""
+    return zstandard.compress(numbers.astype(np.int64).view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
+
+
+def unpack_numbers(packed: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(8, -1).T).view(np.int64).ravel()

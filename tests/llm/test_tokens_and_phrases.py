@@ -11,11 +11,12 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 import tokenizers
 
-from loadcast.llm import alignment, bpe, collocations, jobs, piece_bpe
+from loadcast.llm import alignment, bpe, collocations, jobs, packing, piece_bpe
 
 SCHEMA = "doc_id long, text string, lang string, id string, ids string, block long, phrase string, a long, groups string"
 
@@ -147,6 +148,16 @@ def test_collocations_equal_brute_force(docs, texts, monkeypatch):
     assert len(got) == len(want) > 60 and set(map(tuple, got)) == want
 
 
+def test_a_block_travels_in_few_bytes():
+    # Words of a text made up for the test: a few are frequent, most are rare.
+    words = np.minimum(np.random.default_rng(5).zipf(1.3, 200_000), 50_000)
+    block = pa.table({"block": [1], "line": [packing.pack_numbers(words)]})
+    known = pa.table({"at": [list(range(50_000))], "id": [list(range(1, 50_001))]})
+    row = collocations.number_words(block, known)
+    assert row.nbytes < 5 * len(words)
+    assert all(np.array_equal(packing.unpack_numbers(row[c][0].as_py())[: len(words)], words) for c in ("line", "heads"))
+
+
 def test_no_frequent_word_gives_no_phrase(docs):
     for rows in (docs.limit(0), docs.where("doc_id < 4")):
         assert collocations.rank_collocations(collocations.frequent_phrases(rows, min_count=3)).count() == 0
