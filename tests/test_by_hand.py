@@ -98,6 +98,15 @@ def test_climatology_of_two_meters(spark):
     assert got == {(2, at(2011, 1), 2, 0.25, 0.5), (3, at(2011, 2), 1, 0.75)}
 
 
+def test_first_values_of_merged_reads_need_no_sort(spark):
+    at = lambda year, slot: dt.datetime(year, 3, 1) + dt.timedelta(minutes=30 * slot)
+    rows = [(m, at(year, slot), float(m * 10 + slot - year)) for m in (1, 2) for year in (2011, 2009, 2010) for slot in range(3)]
+    train = spark.createDataFrame(rows, "meter_id long, ts timestamp_ntz, load double").repartition(5)
+    members = climatology.fit_climatology(train, scale=2.0, merged=True)
+    assert "SortAggregate" not in members._jdf.queryExecution().executedPlan().toString()
+    assert {tuple(r) for r in members.collect()} == {(60, slot, m, at(2009, slot), (m * 10 + slot - 2009) / 2) for m in (1, 2) for slot in range(3)}
+
+
 def test_sample_channels_are_scaled_by_their_histories(spark):
     rows = [(1, [0.0, 4.0, None], [8.0, 2.0], [-10.0, None]), (2, [2.0, 1.0, 1.0], [None, 0.0], [10.0, 0.0])]
     samples = spark.createDataFrame(rows, "meter_id long, history_load array<double>, target_load array<double>, history_temp array<double>")
