@@ -6,6 +6,7 @@ All reads and parameters are made up for the tests.
 from __future__ import annotations
 
 import datetime as dt
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -39,6 +40,16 @@ def test_panel_is_rewritten_after_a_stopped_run(spark, small, tmp_path):
     assert len(list(tmp_path.glob("version=*"))) == 3
 
 
+def test_quantile_search_holds_few_rows_at_a_time():
+    params, levels = np.random.default_rng(0).normal(size=(3000, 9)), np.arange(1, 100) / 100
+    tracemalloc.start()
+    together = kernels.mixture_quantiles(params, levels)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 10 * together.nbytes
+    assert np.array_equal(together[2990:], kernels.mixture_quantiles(params[2990:], levels))
+
+
 def test_quantiles_of_narrow_mixtures():
     rng = np.random.default_rng(0)
     params = rng.normal(size=(400, 9))
