@@ -26,6 +26,14 @@ def tables(spark, tmp_path_factory) -> str:
     return folder
 
 
+def test_ensemble_evaluation_merges_reads_once(spark, tables, monkeypatch):
+    plans, store = [], jobs.stored
+    monkeypatch.setattr(jobs, "stored", lambda spark, df, *more: plans.append(plan(df)) or store(spark, df, *more))
+    out = evaluation.evaluate_ensemble(spark, tables).collect()
+    assert len(out) == 2 * 122
+    assert sum("Aggregate [meter_id" in p and "code" in p for p in plans) == 1
+
+
 def test_members_of_cells_without_observations_are_not_ranked(spark):
     members = spark.createDataFrame([(60, 0, 1.0), (60, 0, 3.0), (61, 0, 2.0)], "day_of_year int, slot int, value double")
     obs = spark.createDataFrame([(60, 0, 7, dt.datetime(2010, 3, 1), 2.0)],
