@@ -41,3 +41,16 @@ def test_members_of_cells_without_observations_are_not_ranked(spark):
     out = D.ensemble_scores(members, obs)
     assert "LeftSemi" in plan(out)
     assert [(r.meter_id, r.cdf, r.n_members) for r in out.collect()] == [(7, 0.5, 2)]
+
+
+def test_samples_are_made_once_for_a_shuffle(spark):
+    made = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            made.add(len(batch))
+            yield batch
+
+    keys = spark.createDataFrame([(i, dt.datetime(2010, 1, 1)) for i in range(100)], "meter_id long, origin_ts timestamp_ntz")
+    batches = samples.shuffle_batches(keys.mapInPandas(count, keys.schema), batch_size=8).collect()
+    assert len(batches) == 100 and made.value == 100
